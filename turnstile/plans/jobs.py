@@ -234,11 +234,8 @@ def range_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid flag and failing fields per record; valid rows and rejects are also written."""
-    parsed = validation.validate_records(rq.parse_records(rq.dedupe_deliveries(_log(spark, data_dir))))
-    out = work_dir(spark, "validated_requests", fresh=True)
-    kept = parsed.select("batch_id", "position", "received_at", "source", "record", "valid", "errors")
-    kept.write.partitionBy("valid").parquet(out)
-    return spark.read.parquet(out).select("batch_id", "position", "valid", "errors")
+    staged = serving.stage_validated(_log(spark, data_dir), work_dir(spark, "validated_requests", fresh=True))
+    return staged.select("batch_id", "position", "valid", "errors")
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,9 +477,8 @@ def insert_missing_employees(spark: SparkSession, data_dir: str, reset: bool = F
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """New store version with the latest valid request record of each employee applied."""
-    log = _log(spark, data_dir)
-    parsed = validation.validate_records(rq.parse_records(rq.dedupe_deliveries(log))).filter(F.col("valid"))
-    updates = request_features(_clean_raw(parsed, lead=("batch_id", "position", "received_at")))
+    staged = serving.stage_validated(_log(spark, data_dir), work_dir(spark, "validated_requests", fresh=True))
+    updates = request_features(_clean_raw(staged.filter(F.col("valid")), lead=("batch_id", "position", "received_at")))
     new = store_ops.upsert(_store(spark, data_dir), updates, _now())
     out = work_dir(spark, "employee_store_versions", fresh=True)
     new.write.parquet(out)
@@ -506,9 +502,9 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _model(spark, data_dir)
     existing = {n: read_table(spark, data_dir, n) for n in serving.AUDIT_TABLES}
     serving.check_audit_ids(existing)
-    result = serving.score_log(_log(spark, data_dir), model)
-    rows = serving.audit_rows(result.scored, model.version).persist()
     out = work_dir(spark, "audit", fresh=True)
+    result = serving.score_log(_log(spark, data_dir), model, f"{out}/validated")
+    rows = serving.audit_rows(result.scored, model.version).persist()
     serving.write_audit(rows, out, "batch", _now())
     traces = serving.read_audit_table(spark, existing["prediction_traces"], f"{out}/prediction_traces")
     new = traces.join(rows.select("trace_id"), "trace_id", "left_semi")
@@ -544,3 +540,17 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_columns(back).join(same, "model_version").select(
         "model_version", "input_column", "role", "n_encoded", "weights_equal"
     )
+
+
+def jdbc_store_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Copy the store and the three audit tables to a relational database and read them back."""
+    from turnstile.sources.jdbc import roundtrip
+
+    keys = {
+        "employee_store": "id_employee",
+        "model_inputs": "input_id",
+        "model_outputs": "output_id",
+        "prediction_traces": "trace_id",
+    }
+    tables = {name: (read_table(prepare(spark), data_dir, name), key) for name, key in keys.items()}
+    return roundtrip(spark, tables, url)

@@ -33,22 +33,49 @@ class ScoredLog:
         return self.scored.select(*schemas.PREDICTION_COLUMNS)
 
 
-def score_log(log: DataFrame, model: LogisticModel, threshold: float = 0.5, deduped: bool = False) -> ScoredLog:
-    """Build the plans for scoring one request log.
+STAGED_TEXT = list(schemas.REQUEST_FIELDS) + [f + "__t" for f in schemas.REQUEST_FIELDS]
 
-    Deliveries are deduplicated on (batch_id, position), the only shuffle;
-    validation, cleaning, conforming and scoring form one narrow stage.
-    """
+
+def parse_and_validate(log: DataFrame, deduped: bool = False) -> DataFrame:
+    """Records with their field texts, JSON types, payload, ``errors`` and ``valid``."""
     base = log if deduped else dedupe_deliveries(log)
     parsed = validate_records(parse_records(base))
-    rejects = parsed.filter(~F.col("valid")).select("batch_id", "position", "received_at", "source", "record", "errors")
-    valid = parsed.filter(F.col("valid")).withColumn("features", audit.validated_payload())
+    return parsed.select(
+        "batch_id", "position", "received_at", "source", "record", *STAGED_TEXT,
+        audit.validated_payload().alias("features"), "errors", "valid",
+    )
+
+
+def stage_validated(log: DataFrame, path: str, deduped: bool = False) -> DataFrame:
+    """Write validated records partitioned by ``valid`` and read them back.
+
+    Rejects and valid records become separate partitions, so later steps read
+    only what they need, and the parsing is never re-run by a later filter.
+    """
+    parse_and_validate(log, deduped).write.mode("overwrite").partitionBy("valid").parquet(path)
+    return log.sparkSession.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+
+
+def score_valid(valid: DataFrame, model: LogisticModel, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """(cleaned updates, scored rows) for validated records.
+
+    Cleaning, conforming and scoring form one narrow stage.
+    """
     cleaned = request_features(clean_raw_input(valid, lead=tuple(LEAD)))
     conformed = enforce_schema(cleaned, lead=LEAD)
     scored = add_scores(conformed, model, threshold=threshold, band="buffered").withColumn(
         "trace_id", audit.audit_id(F.col("batch_id"), F.col("position"))
     )
-    return ScoredLog(parsed=parsed, rejects=rejects, updates=cleaned, scored=scored)
+    return cleaned, scored
+
+
+def score_log(log: DataFrame, model: LogisticModel, staging: str, threshold: float = 0.5,
+              deduped: bool = False) -> ScoredLog:
+    """Validate (staged under ``staging``), then clean, conform and score a request log."""
+    staged = stage_validated(log, staging, deduped)
+    rejects = staged.filter(~F.col("valid")).select("batch_id", "position", "received_at", "source", "record", "errors")
+    cleaned, scored = score_valid(staged.filter(F.col("valid")), model, threshold)
+    return ScoredLog(parsed=staged, rejects=rejects, updates=cleaned, scored=scored)
 
 
 def audit_rows(scored: DataFrame, model_version: str) -> DataFrame:
@@ -119,7 +146,7 @@ def run_scoring(spark: SparkSession, log: DataFrame, model: LogisticModel, store
     store version read is never overwritten. Returns the new store path.
     """
     stamp = stamp if stamp is not None else F.current_timestamp()
-    result = score_log(log, model, threshold, deduped=deduped)
+    result = score_log(log, model, f"{out_dir}/validated/ingest={tag}", threshold, deduped=deduped)
     scored = result.scored.persist()
     try:
         rejects = result.rejects.withColumn("ingest", F.lit(tag))

@@ -7,7 +7,6 @@ unset, as in local runs and tests, is a fresh folder made and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Scoring expressions are large (one term per model feature); inferring
+    # filter constraints through them costs far more than it saves.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -42,6 +45,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings a job relies on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 
@@ -68,6 +72,4 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     path = "/".join([root, "turnstile", *parts])
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
