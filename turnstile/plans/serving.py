@@ -52,8 +52,10 @@ def stage_validated(log: DataFrame, path: str, deduped: bool = False) -> DataFra
     Rejects and valid records become separate partitions, so later steps read
     only what they need, and the parsing is never re-run by a later filter.
     """
-    parse_and_validate(log, deduped).write.mode("overwrite").partitionBy("valid").parquet(path)
-    return log.sparkSession.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+    staged = parse_and_validate(log, deduped)
+    staged.write.mode("overwrite").partitionBy("valid").parquet(path)
+    # Explicit schema: an empty micro-batch leaves no data files to infer from.
+    return log.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def score_valid(valid: DataFrame, model: LogisticModel, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
