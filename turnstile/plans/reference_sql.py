@@ -2,8 +2,162 @@
 
 Each statement reads the input tables as views under their own names and
 computes what the job of the same name returns; the tests compare the two.
+The rules are restated independently here: trimming of spaces and tabs,
+decimal-number text, the key rule, answer vocabularies and the model formula.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _num(expr: str) -> str:
+    t = f"trim({expr}, ' \t')"
+    return f"(CASE WHEN regexp_full_match({t}, {_DECIMAL}) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def _key(expr: str) -> str:
+    v = _num(f"replace({expr}, 'E_', '')")
+    return f"(CASE WHEN {v} = floor({v}) THEN TRY_CAST({v} AS BIGINT) END)"
+
+
+DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM extrait_eval"
+
+DERIVE_KEYS_SQL = f"""
+SELECT 'eval' AS source, eval_number AS raw_key, {_key('eval_number')} AS id_employee FROM extrait_eval
+UNION ALL
+SELECT 'sirh', id_employee, {_key('id_employee')} FROM extrait_sirh
+UNION ALL
+SELECT 'sondage', code_sondage, {_key('code_sondage')} FROM extrait_sondage
+"""
+
+ENCODE_GENDER_SQL = """
+SELECT id_employee, genre AS raw,
+       CASE WHEN lower(trim(genre, ' \t')) IN ('m', 'homme', 'male') THEN 1
+            WHEN lower(trim(genre, ' \t')) IN ('f', 'femme', 'female') THEN 0 END::BIGINT AS genre
+FROM extrait_sirh
+"""
+
+ENCODE_OVERTIME_SQL = """
+SELECT eval_number, heure_supplementaires AS raw,
+       CASE WHEN lower(trim(heure_supplementaires, ' \t')) IN ('oui', 'yes', 'true') THEN 1
+            WHEN lower(trim(heure_supplementaires, ' \t')) IN ('non', 'no', 'false') THEN 0 END::BIGINT AS heures_supplementaires
+FROM extrait_eval
+"""
+
+ENCODE_CHILDREN_SQL = """
+SELECT code_sondage, ayant_enfants AS raw,
+       CASE WHEN lower(trim(ayant_enfants, ' \t')) IN ('y', 'oui', '1') THEN 1
+            WHEN lower(trim(ayant_enfants, ' \t')) IN ('n', 'non', '0') THEN 0 END::BIGINT AS ayant_enfants
+FROM extrait_sondage
+"""
+
+PARSE_PERCENT_SQL = f"""
+SELECT eval_number, augementation_salaire_precedente AS raw,
+       {_num("replace(replace(augementation_salaire_precedente, '%', ''), ',', '.')")} AS points,
+       {_num("replace(replace(augementation_salaire_precedente, '%', ''), ',', '.')")} / 100.0 AS fraction
+FROM extrait_eval
+"""
+
+LATEST_EMPLOYEE_ROWS_SQL = """
+SELECT * FROM employee_store
+QUALIFY row_number() OVER (PARTITION BY id_employee ORDER BY date_ingestion DESC) = 1
+"""
+
+_TRAVEL = """CASE
+  WHEN lower(trim(frequence_deplacement, ' \t')) IN ('rarement', 'rarely', 'non') THEN 0
+  WHEN lower(trim(frequence_deplacement, ' \t')) IN ('fréquemment', 'frequemment', 'frequently', 'oui') THEN 1
+  WHEN lower(trim(frequence_deplacement, ' \t')) IN ('très fréquemment', 'tres frequemment', 'very frequently') THEN 2
+  ELSE coalesce(CASE WHEN {n} = floor({n}) THEN TRY_CAST({n} AS BIGINT) END, 0) END""".format(
+    n=_num("lower(trim(frequence_deplacement, ' \t'))")
+)
+
+_NUMERIC_INPUTS = [
+    "age", "genre", "revenu_mensuel", "nombre_experiences_precedentes", "annee_experience_totale",
+    "annees_dans_l_entreprise", "annees_dans_le_poste_actuel", "nombre_participation_pee", "nb_formations_suivies",
+    "nombre_employee_sous_responsabilite", "distance_domicile_travail", "niveau_education", "frequence_deplacement",
+    "annees_depuis_la_derniere_promotion", "annes_sous_responsable_actuel", "satisfaction_employee_environnement",
+    "note_evaluation_precedente", "niveau_hierarchique_poste", "satisfaction_employee_nature_travail",
+    "satisfaction_employee_equipe", "satisfaction_employee_equilibre_pro_perso", "note_evaluation_actuelle",
+    "heures_supplementaires", "augementation_salaire_precedente", "improvement_evaluation", "total_satisfaction",
+    "work_mobility",
+]
+_NUM_LONG = "\n  UNION ALL ".join(
+    f"SELECT id_employee, '{c}' AS source_column, CAST({c} AS DOUBLE) AS x FROM inputs" for c in _NUMERIC_INPUTS
+)
+_TXT_LONG = "\n  UNION ALL ".join(
+    f"SELECT id_employee, '{c}' AS source_column, {c} AS t FROM cur"
+    for c in ["statut_marital", "departement", "poste", "domaine_etude"]
+)
+
+# Probability of each current employee under version lr-2025.11: the model's
+# numeric terms standardised and weighted, category terms matched on trimmed
+# text, NULL when any numeric input is NULL.
+PREDICT_PROBA_SQL = f"""
+WITH cur AS (
+  SELECT * FROM employee_store
+  QUALIFY row_number() OVER (PARTITION BY id_employee ORDER BY date_ingestion DESC) = 1
+),
+m AS (
+  SELECT feature, category, weight,
+         coalesce(source_column, CASE WHEN category IS NULL THEN substr(feature, 6)
+                                      ELSE substr(feature, 6, length(feature) - 5 - length(category) - 1) END) AS source_column,
+         coalesce(center, 0.0) AS center, coalesce(nullif(scale, 0.0), 1.0) AS scale
+  FROM model_coefficients WHERE model_version = 'lr-2025.11'
+),
+inputs AS (
+  SELECT id_employee,
+    CAST(age AS DOUBLE) AS age, CAST(genre AS DOUBLE) AS genre, revenu_mensuel,
+    CAST(nombre_experiences_precedentes AS DOUBLE) AS nombre_experiences_precedentes,
+    CAST(annee_experience_totale AS DOUBLE) AS annee_experience_totale,
+    annees_dans_l_entreprise, annees_dans_le_poste_actuel,
+    CAST(nombre_participation_pee AS DOUBLE) AS nombre_participation_pee,
+    CAST(nb_formations_suivies AS DOUBLE) AS nb_formations_suivies,
+    CAST(nombre_employee_sous_responsabilite AS DOUBLE) AS nombre_employee_sous_responsabilite,
+    CAST(distance_domicile_travail AS DOUBLE) AS distance_domicile_travail,
+    CAST(niveau_education AS DOUBLE) AS niveau_education,
+    CAST({_TRAVEL} AS DOUBLE) AS frequence_deplacement,
+    CAST(annees_depuis_la_derniere_promotion AS DOUBLE) AS annees_depuis_la_derniere_promotion,
+    CAST(annes_sous_responsable_actuel AS DOUBLE) AS annes_sous_responsable_actuel,
+    satisfaction_employee_environnement, note_evaluation_precedente, niveau_hierarchique_poste,
+    satisfaction_employee_nature_travail, satisfaction_employee_equipe, satisfaction_employee_equilibre_pro_perso,
+    note_evaluation_actuelle, CAST(heures_supplementaires AS DOUBLE) AS heures_supplementaires,
+    coalesce(augementation_salaire_precedente, augmentation_salaire_precedente) AS augementation_salaire_precedente,
+    note_evaluation_actuelle - note_evaluation_precedente AS improvement_evaluation,
+    satisfaction_employee_nature_travail * satisfaction_employee_equipe * satisfaction_employee_equilibre_pro_perso AS total_satisfaction,
+    CASE WHEN annees_dans_l_entreprise IS NULL OR annees_dans_le_poste_actuel IS NULL OR annees_dans_l_entreprise = 0 THEN 0.0
+         ELSE annees_dans_le_poste_actuel / annees_dans_l_entreprise END AS work_mobility
+  FROM cur
+),
+num_long AS (
+  {_NUM_LONG}
+),
+num AS (
+  SELECT n.id_employee,
+         CASE WHEN count(n.x) = count(*) THEN sum(m.weight * (n.x - m.center) / m.scale) END AS s
+  FROM num_long n JOIN m ON m.source_column = n.source_column AND m.category IS NULL AND m.feature <> 'intercept'
+  GROUP BY n.id_employee
+),
+txt_long AS (
+  {_TXT_LONG}
+),
+cat AS (
+  SELECT c.id_employee, coalesce(sum(m.weight), 0.0) AS s
+  FROM txt_long c LEFT JOIN m ON m.source_column = c.source_column AND m.category = trim(c.t, ' \t')
+  GROUP BY c.id_employee
+)
+SELECT num.id_employee,
+       1.0 / (1.0 + exp(-((SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0)))) AS probability
+FROM num LEFT JOIN cat USING (id_employee)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "dedupe_rows": DEDUPE_ROWS_SQL,
+    "derive_keys": DERIVE_KEYS_SQL,
+    "encode_gender": ENCODE_GENDER_SQL,
+    "encode_overtime": ENCODE_OVERTIME_SQL,
+    "encode_children": ENCODE_CHILDREN_SQL,
+    "parse_percent": PARSE_PERCENT_SQL,
+    "latest_employee_rows": LATEST_EMPLOYEE_ROWS_SQL,
+    "predict_proba": PREDICT_PROBA_SQL,
+}

@@ -58,14 +58,25 @@ class LogisticModel:
 
     @classmethod
     def from_rows(cls, version: str, rows: list) -> LogisticModel:
+        """Build from coefficient rows.
+
+        A row lacking its source column gets it from the feature name
+        ('num__<column>' or 'cat__<column>_<category>'); a missing centre is 0
+        and a missing or zero scale is 1.
+        """
         intercept, numeric, categorical = 0.0, [], []
         for r in rows:
             d = r.asDict() if hasattr(r, "asDict") else dict(r)
             if d["feature"] == "intercept":
                 intercept = float(d["weight"])
             elif d.get("category") is not None:
-                categorical.append(CategoryTerm(d["feature"], d["source_column"], d["category"], float(d["weight"])))
+                source = d.get("source_column")
+                if source is None:
+                    source = d["feature"].removeprefix("cat__").removesuffix("_" + d["category"])
+                categorical.append(CategoryTerm(d["feature"], source, d["category"], float(d["weight"])))
             else:
+                if d.get("source_column") is None:
+                    d["source_column"] = d["feature"].removeprefix("num__")
                 scale = d.get("scale")
                 numeric.append(
                     NumericTerm(
