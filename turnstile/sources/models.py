@@ -165,11 +165,22 @@ def load_model_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COEFFICIENT_SCHEMA).parquet(path).select([f.name for f in COEFFICIENT_SCHEMA.fields])
 
 
+def source_of(feature: str = "feature", category: str = "category", source: str = "source_column"):
+    """The input column of a coefficient row, read from its feature name when not stored."""
+    from_name = F.when(
+        F.col(category).isNull(), F.regexp_replace(F.col(feature), "^num__", "")
+    ).otherwise(
+        F.expr(f"substring({feature}, 6, length({feature}) - 5 - length({category}) - 1)")
+    )
+    return F.coalesce(F.col(source), F.when(F.col(feature) != "intercept", from_name))
+
+
 def expected_columns(coefficients: DataFrame) -> DataFrame:
     """Input columns each version expects, with role and encoded-feature count."""
     return (
-        coefficients.filter(F.col("source_column").isNotNull())
-        .groupBy("model_version", F.col("source_column").alias("input_column"))
+        coefficients.withColumn("__source", source_of())
+        .filter(F.col("__source").isNotNull())
+        .groupBy("model_version", F.col("__source").alias("input_column"))
         .agg(
             F.when(F.count_if(F.col("category").isNotNull()) > 0, F.lit("categorical"))
             .otherwise(F.lit("numeric"))
