@@ -22,29 +22,34 @@ MERGED_COLUMNS = [f.name for f in MERGED_SCHEMA.fields]
 KEY = "id_employee"
 
 
-def _keyed_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Equi-join on the employee key where NULL keys never match.
+def _pad(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(
+        [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
-    For outer joins the NULL-key rows are taken out before the shuffle and
-    appended afterwards: they cannot match anything, and left in they would
-    all hash to one partition.
+
+def _join_all(parts: list[DataFrame], how: str) -> DataFrame:
+    """Equi-join on the employee key, left to right, where NULL keys never match.
+
+    For outer joins the NULL-key rows of every input are set aside before the
+    shuffles and appended once at the end: they cannot match anything, and
+    left in they would all hash to one partition. A full outer join of
+    non-NULL keys never yields a NULL key, so nothing else needs splitting.
     """
     if how == "inner":
-        return left.join(right, KEY, "inner")
-    lk, rk = left.filter(F.col(KEY).isNotNull()), right.filter(F.col(KEY).isNotNull())
-    joined = lk.join(rk, KEY, how)
-    cols = joined.columns
-    types = {f.name: f.dataType for f in joined.schema.fields}
-    lonely = []
-    if how in ("full", "left"):
-        ln = left.filter(F.col(KEY).isNull())
-        lonely.append(ln.select([F.col(c) if c in ln.columns else F.lit(None).cast(types[c]).alias(c) for c in cols]))
-    if how in ("full", "right"):
-        rn = right.filter(F.col(KEY).isNull())
-        lonely.append(rn.select([F.col(c) if c in rn.columns else F.lit(None).cast(types[c]).alias(c) for c in cols]))
-    for part in lonely:
-        joined = joined.unionByName(part)
-    return joined
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.join(p, KEY, "inner")
+        return out
+    if how != "full":
+        raise ValueError("how must be 'full' or 'inner'")
+    keyed = [p.filter(F.col(KEY).isNotNull()) for p in parts]
+    out = keyed[0]
+    for p in keyed[1:]:
+        out = out.join(p, KEY, "full")
+    for p in parts:
+        out = out.unionByName(_pad(p.filter(F.col(KEY).isNull()), out.schema))
+    return out
 
 
 def clean_all(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -65,7 +70,7 @@ def merge_extracts(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame
     then encoded and exact repeat rows are kept once.
     """
     e, s, v = clean_all(eval_df, sirh_df, sondage_df)
-    joined = _keyed_join(_keyed_join(e, s, how), v, how)
+    joined = _join_all([e, s, v], how)
     out = joined.withColumn("ayant_enfants", tx.encode_children(F.col("ayant_enfants")))
     out = out.select(MERGED_COLUMNS)
     return out.distinct() if dedupe else out
