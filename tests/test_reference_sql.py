@@ -24,8 +24,8 @@ def duck(data_dir, sql):
 
 
 def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,7 +35,14 @@ def norm(v):
 
 def as_multiset(rows):
     out = [tuple(norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    key = lambda t: tuple((x is None, f"{x:.6f}" if isinstance(x, float) else str(x)) for x in t)
+    return sorted(out, key=key)
+
+
+def same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
@@ -47,4 +54,7 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     cols, expected = duck(data_dir, ORACLE_SQL[name])
     got_df = getattr(jobs, name)(spark, data_dir)
     got = [tuple(r[c] for c in cols) for r in got_df.collect()]
-    assert as_multiset(got) == as_multiset(expected)
+    got, expected = as_multiset(got), as_multiset(expected)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert all(same(x, y) for x, y in zip(g, e)), (g, e)

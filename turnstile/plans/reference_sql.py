@@ -93,7 +93,7 @@ _TXT_LONG = "\n  UNION ALL ".join(
 # Probability of each current employee under version lr-2025.11: the model's
 # numeric terms standardised and weighted, category terms matched on trimmed
 # text, NULL when any numeric input is NULL.
-PREDICT_PROBA_SQL = f"""
+SCORED_CURRENT_SQL = f"""
 WITH cur AS (
   SELECT * FROM employee_store
   QUALIFY row_number() OVER (PARTITION BY id_employee ORDER BY date_ingestion DESC) = 1
@@ -147,11 +147,196 @@ cat AS (
   GROUP BY c.id_employee
 )
 SELECT num.id_employee,
+       (SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0) AS z,
        1.0 / (1.0 + exp(-((SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0)))) AS probability
 FROM num LEFT JOIN cat USING (id_employee)
 """
 
+PREDICT_PROBA_SQL = f"SELECT id_employee, probability FROM ({SCORED_CURRENT_SQL})"
+
+
+def _band_buffered(p: str, t: float = 0.5) -> str:
+    return (f"CASE WHEN {p} IS NULL THEN NULL WHEN {p} >= {t}::DOUBLE + 0.05::DOUBLE THEN 'High' "
+            f"WHEN {p} < {t}::DOUBLE - 0.05::DOUBLE OR {p} < 0.20::DOUBLE THEN 'Low' ELSE 'Medium' END")
+
+
+def _label(p: str, t: float = 0.5) -> str:
+    return f"CASE WHEN {p} IS NULL THEN NULL WHEN {p} >= {t}::DOUBLE THEN 'Leave' ELSE 'Stay' END"
+
+
+PREDICT_LABEL_SQL = f"SELECT id_employee, probability, {_label('probability')} AS prediction FROM ({SCORED_CURRENT_SQL})"
+
+RISK_BAND_BUFFERED_SQL = (
+    f"SELECT id_employee, probability, {_band_buffered('probability')} AS risk_category FROM ({SCORED_CURRENT_SQL})"
+)
+
+RISK_BAND_SYMMETRIC_SQL = f"""
+SELECT id_employee, probability,
+       CASE WHEN probability IS NULL THEN NULL WHEN probability >= 0.5::DOUBLE + 0.1::DOUBLE THEN 'High'
+            WHEN probability <= 0.5::DOUBLE - 0.1::DOUBLE THEN 'Low' ELSE 'Medium' END AS risk_category
+FROM ({SCORED_CURRENT_SQL})
+"""
+
+RISK_BAND_FIXED_SQL = f"""
+SELECT id_employee, z,
+       CASE WHEN z IS NULL THEN NULL WHEN z < ln(0.3::DOUBLE / 0.7::DOUBLE) THEN 'Low'
+            WHEN z >= ln(0.7::DOUBLE / 0.3::DOUBLE) THEN 'High' ELSE 'Medium' END AS risk_category
+FROM ({SCORED_CURRENT_SQL})
+"""
+
+LOG_ODDS_SQL = f"""
+SELECT id_employee, probability,
+       CASE WHEN probability IS NOT NULL THEN
+         ln(least(greatest(probability, 1e-10), 1 - 1e-10) / (1 - least(greatest(probability, 1e-10), 1 - 1e-10))) END AS log_odds
+FROM ({SCORED_CURRENT_SQL})
+"""
+
+PREDICTION_MESSAGE_SQL = f"""
+WITH s AS (SELECT id_employee, probability, CAST(floor(10000 * probability + 0.5) AS BIGINT) AS k FROM ({SCORED_CURRENT_SQL}))
+SELECT id_employee,
+       CASE WHEN probability IS NOT NULL THEN
+         'Employee ' || id_employee || ' is predicted to ' || {_label('probability')} || ' with '
+         || CAST(k // 100 AS VARCHAR) || '.' || lpad(CAST(k % 100 AS VARCHAR), 2, '0')
+         || '% attrition risk (Risk: ' || {_band_buffered('probability')} || ').' END AS message
+FROM s
+"""
+
+RISK_DISTRIBUTION_SQL = f"""
+WITH b AS (SELECT {_band_buffered('probability')} AS band FROM ({SCORED_CURRENT_SQL}))
+SELECT r.risk_category, CAST(count(b.band) AS BIGINT) AS employees
+FROM (VALUES ('High'), ('Medium'), ('Low')) r(risk_category) LEFT JOIN b ON b.band = r.risk_category
+GROUP BY r.risk_category
+"""
+
+def _long(expr: str) -> str:
+    n = _num(expr)
+    return f"(CASE WHEN {n} IS NOT NULL THEN TRY_CAST(trunc({n}) AS BIGINT) END)"
+
+
+def _text(expr: str, tokens: tuple[str, ...] = ("", "NA")) -> str:
+    t = f"trim({expr}, ' 	')"
+    toks = ", ".join(f"'{x}'" for x in tokens)
+    return f"(CASE WHEN {t} NOT IN ({toks}) THEN {t} END)"
+
+
+_RATINGS = [
+    "satisfaction_employee_environnement", "note_evaluation_precedente", "niveau_hierarchique_poste",
+    "satisfaction_employee_nature_travail", "satisfaction_employee_equipe",
+    "satisfaction_employee_equilibre_pro_perso", "note_evaluation_actuelle",
+]
+
+CLEAN_EVAL_EXTRACT_SQL = (
+    f"SELECT {_key('eval_number')} AS id_employee, "
+    + ", ".join(f"{_long(c)} AS {c}" for c in _RATINGS)
+    + """, CAST(CASE WHEN lower(trim(heure_supplementaires, ' 	')) IN ('oui', 'yes', 'true') THEN 1
+            WHEN lower(trim(heure_supplementaires, ' 	')) IN ('non', 'no', 'false') THEN 0 END AS BIGINT) AS heures_supplementaires, """
+    + _num("replace(replace(augementation_salaire_precedente, '%', ''), ',', '.')")
+    + " AS augementation_salaire_precedente FROM extrait_eval"
+)
+
+CLEAN_SIRH_EXTRACT_SQL = f"""
+SELECT {_key('id_employee')} AS id_employee, {_long('age')} AS age,
+       CAST(CASE WHEN lower(trim(genre, ' 	')) IN ('m', 'homme', 'male') THEN 1
+                 WHEN lower(trim(genre, ' 	')) IN ('f', 'femme', 'female') THEN 0 END AS BIGINT) AS genre,
+       {_num('revenu_mensuel')} AS revenu_mensuel,
+       {_text('statut_marital')} AS statut_marital, {_text('departement')} AS departement, {_text('poste')} AS poste,
+       {_long('nombre_experiences_precedentes')} AS nombre_experiences_precedentes,
+       {_long('annee_experience_totale')} AS annee_experience_totale,
+       {_long('annees_dans_l_entreprise')} AS annees_dans_l_entreprise,
+       {_long('annees_dans_le_poste_actuel')} AS annees_dans_le_poste_actuel
+FROM extrait_sirh
+"""
+
+_TARGET = """CAST(coalesce(
+  CASE WHEN trim(a_quitte_l_entreprise, ' 	') IN ('Oui', 'oui', 'OUI') THEN 1
+       WHEN trim(a_quitte_l_entreprise, ' 	') IN ('Non', 'non', 'NON') THEN 0 END,
+  CASE WHEN {n} = floor({n}) THEN TRY_CAST({n} AS INTEGER) END, 0) AS INTEGER)""".format(n=_num("a_quitte_l_entreprise"))
+
+_SONDAGE_LONGS = [
+    "nombre_participation_pee", "nb_formations_suivies", "nombre_employee_sous_responsabilite",
+    "distance_domicile_travail", "niveau_education",
+]
+
+CLEAN_SONDAGE_EXTRACT_SQL = (
+    f"SELECT {_key('code_sondage')} AS id_employee, {_TARGET} AS a_quitte_l_entreprise, "
+    + ", ".join(f"{_long(c)} AS {c}" for c in _SONDAGE_LONGS)
+    + f", {_text('domaine_etude')} AS domaine_etude, {_text('ayant_enfants')} AS ayant_enfants, "
+    + f"{_text('frequence_deplacement')} AS frequence_deplacement, "
+    + f"{_long('annees_depuis_la_derniere_promotion')} AS annees_depuis_la_derniere_promotion, "
+    + f"{_long('annes_sous_responsable_actuel')} AS annes_sous_responsable_actuel FROM extrait_sondage"
+)
+
+ENCODE_TARGET_SQL = f"SELECT code_sondage, a_quitte_l_entreprise AS raw, {_TARGET} AS a_quitte_l_entreprise FROM extrait_sondage"
+
+ENCODE_TRAVEL_SQL = f"SELECT code_sondage, frequence_deplacement AS raw, CAST({_TRAVEL} AS BIGINT) AS frequence_deplacement FROM extrait_sondage"
+
+IMPROVEMENT_EVALUATION_SQL = f"""
+SELECT id_employee, note_evaluation_actuelle, note_evaluation_precedente,
+       note_evaluation_actuelle - note_evaluation_precedente AS improvement_evaluation
+FROM ({CLEAN_EVAL_EXTRACT_SQL})
+"""
+
+TOTAL_SATISFACTION_SQL = f"""
+SELECT id_employee,
+       satisfaction_employee_nature_travail * satisfaction_employee_equipe * satisfaction_employee_equilibre_pro_perso
+         AS total_satisfaction
+FROM ({CLEAN_EVAL_EXTRACT_SQL})
+"""
+
+WORK_MOBILITY_SQL = f"""
+SELECT id_employee,
+       CASE WHEN annees_dans_l_entreprise IS NULL OR annees_dans_le_poste_actuel IS NULL OR annees_dans_l_entreprise = 0
+            THEN 0.0 ELSE CAST(annees_dans_le_poste_actuel AS DOUBLE) / annees_dans_l_entreprise END AS work_mobility
+FROM ({CLEAN_SIRH_EXTRACT_SQL})
+"""
+
+DROP_UNUSED_SQL = "SELECT * EXCLUDE (nombre_heures_travailless) FROM extrait_sirh"
+
+NORMALIZE_MISSING_SQL = (
+    "SELECT "
+    + ", ".join(
+        (_text(c, ("", "NA", "NaN", "nan")) if c in ("code_sondage", "a_quitte_l_entreprise", "domaine_etude",
+                                                      "ayant_enfants", "frequence_deplacement") else _long(c))
+        + f" AS {c}"
+        for c in [
+            "code_sondage", "a_quitte_l_entreprise", "nombre_participation_pee", "nb_formations_suivies",
+            "nombre_employee_sous_responsabilite", "distance_domicile_travail", "niveau_education", "domaine_etude",
+            "ayant_enfants", "frequence_deplacement", "annees_depuis_la_derniere_promotion",
+            "annes_sous_responsable_actuel",
+        ]
+    )
+    + " FROM extrait_sondage"
+)
+
+EMPLOYEE_HISTORY_SQL = """
+WITH st AS (SELECT id_employee, max(date_ingestion) AS date_ingestion FROM employee_store WHERE id_employee IN (1) GROUP BY 1),
+inp AS (SELECT id_employee, input_id, prediction_timestamp, features FROM model_inputs WHERE id_employee IN (1))
+SELECT inp.id_employee, inp.input_id, inp.prediction_timestamp, inp.features, st.date_ingestion
+FROM inp LEFT JOIN st USING (id_employee)
+UNION ALL
+SELECT st.id_employee, NULL, NULL, NULL, st.date_ingestion FROM st
+WHERE st.id_employee NOT IN (SELECT id_employee FROM inp)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "predict_label": PREDICT_LABEL_SQL,
+    "risk_band_buffered": RISK_BAND_BUFFERED_SQL,
+    "risk_band_symmetric": RISK_BAND_SYMMETRIC_SQL,
+    "risk_band_fixed": RISK_BAND_FIXED_SQL,
+    "log_odds": LOG_ODDS_SQL,
+    "prediction_message": PREDICTION_MESSAGE_SQL,
+    "risk_distribution": RISK_DISTRIBUTION_SQL,
+    "clean_eval_extract": CLEAN_EVAL_EXTRACT_SQL,
+    "clean_sirh_extract": CLEAN_SIRH_EXTRACT_SQL,
+    "clean_sondage_extract": CLEAN_SONDAGE_EXTRACT_SQL,
+    "encode_target": ENCODE_TARGET_SQL,
+    "encode_travel": ENCODE_TRAVEL_SQL,
+    "improvement_evaluation": IMPROVEMENT_EVALUATION_SQL,
+    "total_satisfaction": TOTAL_SATISFACTION_SQL,
+    "work_mobility": WORK_MOBILITY_SQL,
+    "drop_unused": DROP_UNUSED_SQL,
+    "normalize_missing": NORMALIZE_MISSING_SQL,
+    "employee_history": EMPLOYEE_HISTORY_SQL,
     "dedupe_rows": DEDUPE_ROWS_SQL,
     "derive_keys": DERIVE_KEYS_SQL,
     "encode_gender": ENCODE_GENDER_SQL,

@@ -102,8 +102,19 @@ class LogisticModel:
             raise ValueError(f"model version {version!r} not found")
         if len(rows) > MAX_MODEL_ROWS:
             raise ValueError(f"model version {version!r} has more than {MAX_MODEL_ROWS} coefficients")
-        rows = sorted(rows, key=lambda r: r["feature"])
-        return cls.from_rows(version, rows)
+        model = cls.from_rows(version, rows)
+        model.order_terms()
+        return model
+
+    def order_terms(self) -> None:
+        """Numeric terms in serving column order, then categories by column and code point."""
+        from turnstile.schemas import CATEGORICALS, NUMERIC_INPUTS
+
+        def rank(names: list[str], name: str) -> tuple:
+            return (names.index(name), "") if name in names else (len(names), name)
+
+        self.numeric.sort(key=lambda t: (rank(NUMERIC_INPUTS, t.source), t.feature))
+        self.categorical.sort(key=lambda t: (rank(CATEGORICALS, t.source), t.category, t.feature))
 
     @property
     def feature_names(self) -> list[str]:
