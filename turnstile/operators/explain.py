@@ -101,21 +101,28 @@ def waterfall_steps(attr: DataFrame, k: int = 9, id_col: str = "id_employee") ->
         F.transform(head, lambda s: F.struct(s["feature"].alias("feature"), s["phi"].alias("contribution"))),
         F.array(F.struct(F.lit("remainder").alias("feature"), remainder.alias("contribution"))),
     )
-    staged = attr.select(F.col(id_col), "base_value", steps.alias("steps"))
-    with_cum = staged.select(
+    # One pass over the ten steps carrying the running total, so the sorted
+    # attributions are computed once per row.
+    step_type = "array<struct<step:int,feature:string,contribution:double,cumulative:double>>"
+    with_cum = attr.select(
         F.col(id_col),
         "base_value",
-        F.transform(
-            F.col("steps"),
-            lambda s, i: F.struct(
-                (i + 1).cast("int").alias("step"),
-                s["feature"].alias("feature"),
-                s["contribution"].alias("contribution"),
-                (
-                    F.col("base_value")
-                    + F.aggregate(F.slice(F.col("steps"), 1, i + 1), F.lit(0.0), lambda acc, t: acc + t["contribution"])
-                ).alias("cumulative"),
+        F.aggregate(
+            steps,
+            F.struct(F.col("base_value").alias("s"), F.array().cast(step_type).alias("a")),
+            lambda acc, x: F.struct(
+                (acc["s"] + x["contribution"]).alias("s"),
+                F.array_append(
+                    acc["a"],
+                    F.struct(
+                        (F.size(acc["a"]) + 1).cast("int").alias("step"),
+                        x["feature"].alias("feature"),
+                        x["contribution"].alias("contribution"),
+                        (acc["s"] + x["contribution"]).alias("cumulative"),
+                    ),
+                ).alias("a"),
             ),
+            lambda acc: acc["a"],
         ).alias("s"),
     )
     return with_cum.select(F.col(id_col), F.inline("s"), "base_value").select(

@@ -554,3 +554,12 @@ def jdbc_store_roundtrip(spark: SparkSession, data_dir: str, url: str | None = N
     }
     tables = {name: (read_table(prepare(spark), data_dir, name), key) for name, key in keys.items()}
     return roundtrip(spark, tables, url)
+
+
+def generate_extracts(spark: SparkSession, data_dir: str, bad_values: bool = False) -> DataFrame:
+    """Derive three joinable raw extracts from the customer table, write them, and profile them."""
+    from turnstile.sources.generate import generate_extracts as _generate
+
+    frames = _generate(read_table(prepare(spark), data_dir, "customer"), bad_values=bad_values)
+    written = persist_extracts(frames, work_dir(spark, "generated_extracts", fresh=True))
+    return extract_profile({name: spark.read.parquet(path) for name, path in written.items()})
