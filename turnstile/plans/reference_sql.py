@@ -318,7 +318,78 @@ SELECT st.id_employee, NULL, NULL, NULL, st.date_ingestion FROM st
 WHERE st.id_employee NOT IN (SELECT id_employee FROM inp)
 """
 
+_EVAL_OUT = ["id_employee", *_RATINGS, "heures_supplementaires", "augementation_salaire_precedente"]
+_SIRH_OUT = [
+    "age", "genre", "revenu_mensuel", "statut_marital", "departement", "poste", "nombre_experiences_precedentes",
+    "annee_experience_totale", "annees_dans_l_entreprise", "annees_dans_le_poste_actuel",
+]
+_SONDAGE_OUT = [
+    "a_quitte_l_entreprise", *_SONDAGE_LONGS, "domaine_etude", "ayant_enfants", "frequence_deplacement",
+    "annees_depuis_la_derniere_promotion", "annes_sous_responsable_actuel",
+]
+_CHILDREN = """CAST(CASE WHEN lower(trim(ayant_enfants, ' 	')) IN ('y', 'oui', '1') THEN 1
+                      WHEN lower(trim(ayant_enfants, ' 	')) IN ('n', 'non', '0') THEN 0 END AS BIGINT)"""
+
+
+def _merge_sql(join: str) -> str:
+    """Cleaned extracts joined on the key (NULL keys never match), children encoded, repeats removed."""
+    e_cols = ", ".join(f"e.{c}" for c in _EVAL_OUT[1:])
+    s_cols = ", ".join(f"s.{c}" for c in _SIRH_OUT)
+    v_cols = ", ".join(f"v.{c}" for c in _SONDAGE_OUT)
+    out_cols = ", ".join(
+        [*_EVAL_OUT, *_SIRH_OUT]
+        + [(f"{_CHILDREN} AS ayant_enfants" if c == "ayant_enfants" else c) for c in _SONDAGE_OUT]
+    )
+    return f"""
+WITH e AS ({CLEAN_EVAL_EXTRACT_SQL}),
+s AS ({CLEAN_SIRH_EXTRACT_SQL}),
+v AS ({CLEAN_SONDAGE_EXTRACT_SQL}),
+es AS (
+  SELECT coalesce(e.id_employee, s.id_employee) AS id_employee, {e_cols}, {s_cols}
+  FROM e {join} JOIN s ON e.id_employee = s.id_employee
+),
+esv AS (
+  SELECT coalesce(es.id_employee, v.id_employee) AS id_employee, {", ".join(f"es.{c}" for c in _EVAL_OUT[1:] + _SIRH_OUT)}, {v_cols}
+  FROM es {join} JOIN v ON es.id_employee = v.id_employee
+)
+SELECT DISTINCT {out_cols} FROM esv
+"""
+
+
+MERGE_EXTRACTS_SQL = _merge_sql("FULL")
+MERGE_COMPLETE_SQL = _merge_sql("INNER")
+
+PREPARE_FEATURES_SQL = f"""
+SELECT * REPLACE (CAST({_TRAVEL} AS BIGINT) AS frequence_deplacement),
+       note_evaluation_actuelle - note_evaluation_precedente AS improvement_evaluation,
+       satisfaction_employee_nature_travail * satisfaction_employee_equipe * satisfaction_employee_equilibre_pro_perso
+         AS total_satisfaction,
+       CASE WHEN annees_dans_l_entreprise IS NULL OR annees_dans_le_poste_actuel IS NULL OR annees_dans_l_entreprise = 0
+            THEN 0.0 ELSE CAST(annees_dans_le_poste_actuel AS DOUBLE) / annees_dans_l_entreprise END AS work_mobility
+FROM ({MERGE_EXTRACTS_SQL})
+"""
+
+_RANGES = {
+    "age": (18, 70), "augementation_salaire_precedente": (0, 35),
+    "satisfaction_employee_environnement": (1, 4), "satisfaction_employee_nature_travail": (1, 4),
+    "satisfaction_employee_equipe": (1, 4), "satisfaction_employee_equilibre_pro_perso": (1, 4),
+    "note_evaluation_precedente": (1, 4), "note_evaluation_actuelle": (1, 4),
+    "niveau_hierarchique_poste": (1, 5), "niveau_education": (1, 5), "nb_formations_suivies": (0, 3),
+    "nombre_employee_sous_responsabilite": (0, 20), "distance_domicile_travail": (0, 50),
+}
+
+RANGE_REPORT_SQL = "WITH m AS (" + MERGE_EXTRACTS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT * FROM (SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS violations,
+       min(CAST({c} AS DOUBLE)) AS lowest, max(CAST({c} AS DOUBLE)) AS highest
+FROM m WHERE {c} < {lo} OR {c} > {hi}) WHERE violations > 0"""
+    for c, (lo, hi) in _RANGES.items()
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "merge_extracts": MERGE_EXTRACTS_SQL,
+    "merge_complete": MERGE_COMPLETE_SQL,
+    "prepare_features": PREPARE_FEATURES_SQL,
+    "range_report": RANGE_REPORT_SQL,
     "predict_label": PREDICT_LABEL_SQL,
     "risk_band_buffered": RISK_BAND_BUFFERED_SQL,
     "risk_band_symmetric": RISK_BAND_SYMMETRIC_SQL,
