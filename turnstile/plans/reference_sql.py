@@ -385,7 +385,133 @@ FROM m WHERE {c} < {lo} OR {c} > {hi}) WHERE violations > 0"""
     for c, (lo, hi) in _RANGES.items()
 )
 
+_MODEL = """
+  SELECT feature, category, weight,
+         coalesce(source_column, CASE WHEN category IS NULL THEN substr(feature, 6)
+                                      ELSE substr(feature, 6, length(feature) - 5 - length(category) - 1) END) AS source_column,
+         coalesce(center, 0.0) AS center, coalesce(nullif(scale, 0.0), 1.0) AS scale
+  FROM model_coefficients WHERE model_version = 'lr-2025.11'
+"""
+
+# Merged rows scored with version lr-2025.11; rows keep their own id (rid) since
+# employee ids may repeat or be NULL.
+SCORED_MERGED_SQL = f"""
+WITH rows AS (SELECT row_number() OVER () AS rid, * FROM ({PREPARE_FEATURES_SQL})),
+m AS ({_MODEL}),
+num_long AS (
+  {"\n  UNION ALL ".join(f"SELECT rid, '{c}' AS source_column, CAST({c} AS DOUBLE) AS x FROM rows" for c in _NUMERIC_INPUTS)}
+),
+num AS (
+  SELECT n.rid, CASE WHEN count(n.x) = count(*) THEN sum(m.weight * (n.x - m.center) / m.scale) END AS s
+  FROM num_long n JOIN m ON m.source_column = n.source_column AND m.category IS NULL AND m.feature <> 'intercept'
+  GROUP BY n.rid
+),
+txt_long AS (
+  {"\n  UNION ALL ".join(f"SELECT rid, '{c}' AS source_column, {c} AS t FROM rows" for c in ["statut_marital", "departement", "poste", "domaine_etude"])}
+),
+cat AS (
+  SELECT c.rid, coalesce(sum(m.weight), 0.0) AS s
+  FROM txt_long c LEFT JOIN m ON m.source_column = c.source_column AND m.category = trim(c.t, ' 	')
+  GROUP BY c.rid
+),
+z AS (
+  SELECT num.rid, (SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0) AS z
+  FROM num LEFT JOIN cat USING (rid)
+)
+SELECT rows.id_employee, rows.a_quitte_l_entreprise, 1.0 / (1.0 + exp(-z.z)) AS probability
+FROM rows JOIN z USING (rid)
+"""
+
+DASHBOARD_SCORING_REPORT_SQL = f"""
+SELECT id_employee AS Employee_ID,
+       CASE WHEN probability IS NULL THEN NULL WHEN probability >= 0.5::DOUBLE + 0.1::DOUBLE THEN 'High'
+            WHEN probability <= 0.5::DOUBLE - 0.1::DOUBLE THEN 'Low' ELSE 'Medium' END AS Risk_Attrition,
+       probability AS Attrition_Risk_Percentage,
+       {_label('probability')} AS Prediction,
+       CAST(coalesce(a_quitte_l_entreprise, 0) AS INTEGER) AS Label
+FROM ({SCORED_MERGED_SQL})
+"""
+
+_LABELLED = f"""SELECT Attrition_Risk_Percentage AS p, Label AS y FROM ({DASHBOARD_SCORING_REPORT_SQL})
+WHERE Attrition_Risk_Percentage IS NOT NULL AND Label IN (0, 1)"""
+
+
+def _cells(t: str) -> str:
+    return f"""SELECT {t}::DOUBLE AS threshold,
+       CAST(count(*) FILTER (WHERE y = 0 AND p < {t}::DOUBLE) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE y = 0 AND p >= {t}::DOUBLE) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE y = 1 AND p < {t}::DOUBLE) AS BIGINT) AS fn,
+       CAST(count(*) FILTER (WHERE y = 1 AND p >= {t}::DOUBLE) AS BIGINT) AS tp
+FROM ({_LABELLED})"""
+
+
+def _metrics(cells: str) -> str:
+    return f"""SELECT threshold, tn, fp, fn, tp,
+       CASE WHEN tp + tn + fp + fn = 0 THEN 0.0 ELSE (tp + tn) / (tp + tn + fp + fn)::DOUBLE END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp)::DOUBLE END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn)::DOUBLE END AS recall,
+       CASE WHEN tp + fp = 0 OR tp + fn = 0 OR tp = 0 THEN 0.0
+            ELSE 2 * (tp / (tp + fp)::DOUBLE) * (tp / (tp + fn)::DOUBLE)
+                 / ((tp / (tp + fp)::DOUBLE) + (tp / (tp + fn)::DOUBLE)) END AS f1,
+       CAST(tp + fp AS BIGINT) AS flagged
+FROM ({cells})"""
+
+
+CONFUSION_MATRIX_SQL = _cells("0.5")
+
+CLASSIFICATION_METRICS_SQL = (
+    f"SELECT threshold, accuracy, precision, recall, f1, flagged FROM ({_metrics(CONFUSION_MATRIX_SQL)})"
+)
+
+CONFUSION_NORMALIZED_SQL = f"""
+WITH c AS ({CONFUSION_MATRIX_SQL})
+SELECT 0 AS actual, CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp)::DOUBLE END AS share_stay,
+       CASE WHEN tn + fp = 0 THEN 0.0 ELSE fp / (tn + fp)::DOUBLE END AS share_leave FROM c
+UNION ALL
+SELECT 1, CASE WHEN fn + tp = 0 THEN 0.0 ELSE fn / (fn + tp)::DOUBLE END,
+       CASE WHEN fn + tp = 0 THEN 0.0 ELSE tp / (fn + tp)::DOUBLE END FROM c
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH l AS ({_LABELLED}),
+t AS (SELECT k / 100.0::DOUBLE AS threshold FROM range(0, 101) r(k)),
+cells AS (
+  SELECT t.threshold,
+         CAST(count(*) FILTER (WHERE l.y = 0 AND l.p < t.threshold) AS BIGINT) AS tn,
+         CAST(count(*) FILTER (WHERE l.y = 0 AND l.p >= t.threshold) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE l.y = 1 AND l.p < t.threshold) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE l.y = 1 AND l.p >= t.threshold) AS BIGINT) AS tp
+  FROM t LEFT JOIN l ON TRUE GROUP BY t.threshold
+)
+{_metrics("SELECT * FROM cells")}
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH l AS ({_LABELLED}),
+d AS (SELECT p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM l GROUP BY p),
+c AS (SELECT p, pos, sum(pos) OVER (ORDER BY p DESC) AS tp, sum(neg) OVER (ORDER BY p DESC) AS fp FROM d),
+tot AS (SELECT count(*) FILTER (WHERE y = 1) AS positives, count(*) AS n FROM l)
+SELECT CASE WHEN tot.positives > 0 THEN (SELECT coalesce(sum(pos * tp / (tp + fp)::DOUBLE), 0.0) FROM c) / tot.positives END
+         AS average_precision,
+       CAST(tot.positives AS BIGINT) AS positives, CAST(tot.n AS BIGINT) AS rows
+FROM tot
+"""
+
+PREDICTION_SUMMARY_SQL = f"""
+WITH r AS ({DASHBOARD_SCORING_REPORT_SQL})
+SELECT 'Total Employees Processed' AS Metric, CAST(count(*) AS BIGINT) AS Value FROM r
+UNION ALL SELECT 'Predicted to Leave', CAST(count(*) FILTER (WHERE Prediction = 'Leave') AS BIGINT) FROM r
+UNION ALL SELECT 'Predicted to Stay', CAST(count(*) FILTER (WHERE Prediction = 'Stay') AS BIGINT) FROM r
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "dashboard_scoring_report": DASHBOARD_SCORING_REPORT_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "classification_metrics": CLASSIFICATION_METRICS_SQL,
+    "confusion_normalized": CONFUSION_NORMALIZED_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "average_precision": AVERAGE_PRECISION_SQL,
+    "prediction_summary": PREDICTION_SUMMARY_SQL,
     "merge_extracts": MERGE_EXTRACTS_SQL,
     "merge_complete": MERGE_COMPLETE_SQL,
     "prepare_features": PREPARE_FEATURES_SQL,
