@@ -323,7 +323,11 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_ranking(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """Current employees by falling probability (ties by id), numbered from 1; top n if given."""
-    scored = _scored_current(spark, data_dir).filter(F.col("probability").isNotNull())
+    scored = (
+        _scored_current(spark, data_dir)
+        .filter(F.col("probability").isNotNull())
+        .select("id_employee", "probability", "risk_category", "prediction")
+    )
     order = [F.col("probability").desc(), F.col("id_employee").asc()]
     if n is not None:
         from pyspark.sql import Window
