@@ -504,7 +504,72 @@ UNION ALL SELECT 'Predicted to Leave', CAST(count(*) FILTER (WHERE Prediction =
 UNION ALL SELECT 'Predicted to Stay', CAST(count(*) FILTER (WHERE Prediction = 'Stay') AS BIGINT) FROM r
 """
 
+def _dup(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, 'duplicate_key' AS check_name, '{key}' AS column_name,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS violations
+FROM (SELECT count(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)"""
+
+
+def _orphan(table: str, col: str, ref: str, ref_key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, 'orphan' AS check_name, '{col}' AS column_name,
+       CAST(count(*) AS BIGINT) AS violations
+FROM {table} t WHERE t.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.{ref_key} = t.{col})"""
+
+
+def _nulls(table: str, col: str) -> str:
+    return f"""SELECT '{table}' AS table_name, 'null_required' AS check_name, '{col}' AS column_name,
+       CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS violations FROM {table}"""
+
+
+INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _dup("employee_store", "id_employee"),
+        _dup("model_inputs", "input_id"),
+        _dup("model_outputs", "output_id"),
+        _dup("prediction_traces", "trace_id"),
+        _orphan("model_inputs", "id_employee", "employee_store", "id_employee"),
+        _orphan("prediction_traces", "input_id", "model_inputs", "input_id"),
+        _orphan("prediction_traces", "output_id", "model_outputs", "output_id"),
+        _nulls("model_inputs", "id_employee"),
+        _nulls("model_inputs", "features"),
+        _nulls("model_outputs", "prediction_proba"),
+        _nulls("model_outputs", "risk_category"),
+        _nulls("model_outputs", "prediction_label"),
+        _nulls("model_outputs", "log_odds"),
+        _nulls("prediction_traces", "input_id"),
+        _nulls("prediction_traces", "output_id"),
+    ]
+)
+
+PREDICTION_LINEAGE_SQL = f"""
+WITH st AS (
+  SELECT id_employee, departement AS store_departement, date_ingestion FROM employee_store
+  QUALIFY row_number() OVER (PARTITION BY id_employee ORDER BY date_ingestion DESC) = 1
+),
+inp AS (
+  SELECT input_id, id_employee,
+         CASE WHEN json_valid(features) AND json_type(features) = 'VARCHAR' THEN features ->> '$' ELSE features END AS doc
+  FROM model_inputs
+),
+f AS (
+  SELECT input_id, id_employee,
+         CASE WHEN json_valid(doc) THEN doc ->> 'age' END AS age_text,
+         CASE WHEN json_valid(doc) THEN doc ->> 'departement' END AS feature_departement
+  FROM inp
+)
+SELECT t.trace_id, t.input_id, t.output_id, f.id_employee, t.model_version, t.prediction_source,
+       o.prediction_proba, o.risk_category, o.prediction_label,
+       CASE WHEN {_num('f.age_text')} = floor({_num('f.age_text')}) THEN TRY_CAST({_num('f.age_text')} AS BIGINT) END AS feature_age,
+       f.feature_departement, st.store_departement, st.date_ingestion
+FROM prediction_traces t
+JOIN f ON f.input_id = t.input_id
+JOIN model_outputs o ON o.output_id = t.output_id
+JOIN st ON st.id_employee = f.id_employee
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "integrity_report": INTEGRITY_REPORT_SQL,
+    "prediction_lineage": PREDICTION_LINEAGE_SQL,
     "dashboard_scoring_report": DASHBOARD_SCORING_REPORT_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "classification_metrics": CLASSIFICATION_METRICS_SQL,
