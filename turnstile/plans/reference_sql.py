@@ -93,7 +93,7 @@ _TXT_LONG = "\n  UNION ALL ".join(
 # Probability of each current employee under version lr-2025.11: the model's
 # numeric terms standardised and weighted, category terms matched on trimmed
 # text, NULL when any numeric input is NULL.
-SCORED_CURRENT_SQL = f"""
+CURRENT_CTES = f"""
 WITH cur AS (
   SELECT * FROM employee_store
   QUALIFY row_number() OVER (PARTITION BY id_employee ORDER BY date_ingestion DESC) = 1
@@ -146,6 +146,9 @@ cat AS (
   FROM txt_long c LEFT JOIN m ON m.source_column = c.source_column AND m.category = trim(c.t, ' \t')
   GROUP BY c.id_employee
 )
+"""
+
+SCORED_CURRENT_SQL = CURRENT_CTES + """
 SELECT num.id_employee,
        (SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0) AS z,
        1.0 / (1.0 + exp(-((SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0)))) AS probability
@@ -567,7 +570,102 @@ JOIN model_outputs o ON o.output_id = t.output_id
 JOIN st ON st.id_employee = f.id_employee
 """
 
+# Exact attributions of current employees' log-odds: encoded value minus its
+# mean over the scored employees, times the weight.
+ATTRIBUTION_CTES = CURRENT_CTES + """,
+scored AS (
+  SELECT num.id_employee,
+         1.0 / (1.0 + exp(-((SELECT weight FROM m WHERE feature = 'intercept') + num.s + coalesce(cat.s, 0.0)))) AS probability
+  FROM num LEFT JOIN cat USING (id_employee) WHERE num.s IS NOT NULL
+),
+enc AS (
+  SELECT n.id_employee, m.feature, m.weight, (n.x - m.center) / m.scale AS xj
+  FROM num_long n JOIN m ON m.source_column = n.source_column AND m.category IS NULL AND m.feature <> 'intercept'
+  WHERE n.id_employee IN (SELECT id_employee FROM scored)
+  UNION ALL
+  SELECT c.id_employee, m.feature, m.weight, CASE WHEN trim(c.t, ' 	') = m.category THEN 1.0 ELSE 0.0 END
+  FROM txt_long c JOIN m ON m.source_column = c.source_column AND m.category IS NOT NULL
+  WHERE c.id_employee IN (SELECT id_employee FROM scored)
+),
+means AS (SELECT feature, avg(xj) AS mu FROM enc GROUP BY feature),
+base AS (
+  SELECT (SELECT weight FROM m WHERE feature = 'intercept') + sum(w.weight * means.mu) AS base_value
+  FROM (SELECT DISTINCT feature, weight FROM enc) w JOIN means USING (feature)
+),
+phi AS (SELECT e.id_employee, e.feature, e.weight * (e.xj - means.mu) AS phi FROM enc e JOIN means USING (feature)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_employee ORDER BY abs(phi) DESC, feature) AS rn FROM phi
+)
+"""
+
+LINEAR_SHAP_SQL = ATTRIBUTION_CTES + "SELECT phi.id_employee, phi.feature, phi.phi, base.base_value FROM phi, base"
+
+ATTRIBUTION_TABLE_SQL = ATTRIBUTION_CTES + f"""
+SELECT phi.id_employee AS Employee_ID, phi.feature AS Feature, phi.phi AS Coefficient,
+       {_label('scored.probability')} AS Prediction
+FROM phi JOIN scored USING (id_employee)
+"""
+
+_TITLE = (
+    "list_aggregate(list_transform(range(1, length(s) + 1), lambda i: CASE WHEN upper(substr(s, i, 1)) <> lower(substr(s, i, 1)) "
+    "AND (i = 1 OR upper(substr(s, i - 1, 1)) = lower(substr(s, i - 1, 1))) THEN upper(substr(s, i, 1)) "
+    "ELSE lower(substr(s, i, 1)) END), 'string_agg', '')"
+)
+
+TOP_DRIVERS_SQL = ATTRIBUTION_CTES + f"""
+SELECT id_employee, CAST(rn AS INTEGER) AS rank, feature,
+       (SELECT {_TITLE} FROM (SELECT replace(feature, '_', ' ') AS s)) AS display_name,
+       phi, CASE WHEN phi > 0 THEN 'increasing' ELSE 'decreasing' END AS direction
+FROM ranked WHERE rn <= 3
+"""
+
+_ROUNDED = """(CASE WHEN phi < 0 THEN '-' ELSE '' END
+  || CAST(CAST(floor(abs(phi) * 10000 + 0.5) AS BIGINT) // 10000 AS VARCHAR) || '.'
+  || coalesce(nullif(rtrim(lpad(CAST(CAST(floor(abs(phi) * 10000 + 0.5) AS BIGINT) % 10000 AS VARCHAR), 4, '0'), '0'), ''), '0'))"""
+
+TOP_FEATURE_LISTS_SQL = ATTRIBUTION_CTES + f"""
+SELECT id_employee, string_agg(feature, '; ' ORDER BY rn) AS top_features,
+       string_agg({_ROUNDED}, '; ' ORDER BY rn) AS top_values
+FROM ranked WHERE rn <= 10 GROUP BY id_employee
+"""
+
+WATERFALL_STEPS_SQL = ATTRIBUTION_CTES + """,
+steps AS (
+  SELECT id_employee, CAST(rn AS INTEGER) AS step, feature, phi AS contribution FROM ranked WHERE rn <= 9
+  UNION ALL
+  SELECT id_employee, 10, 'remainder', coalesce(sum(phi) FILTER (WHERE rn > 9), 0.0) FROM ranked GROUP BY id_employee
+)
+SELECT steps.id_employee, steps.step, steps.feature, steps.contribution,
+       base.base_value + sum(steps.contribution) OVER (PARTITION BY steps.id_employee ORDER BY steps.step) AS cumulative,
+       base.base_value
+FROM steps, base
+"""
+
+RISK_RANKING_SQL = f"""
+WITH s AS (SELECT id_employee, probability FROM ({SCORED_CURRENT_SQL}) WHERE probability IS NOT NULL),
+k AS (SELECT *, CAST(floor(1000 * probability + 0.5) AS BIGINT) AS k FROM s)
+SELECT CAST(row_number() OVER (ORDER BY probability DESC, id_employee) AS INTEGER) AS rank, id_employee, probability,
+       CAST(k // 10 AS VARCHAR) || '.' || CAST(k % 10 AS VARCHAR) || '%' AS risk_percent,
+       {_band_buffered('probability')} AS risk_category, {_label('probability')} AS prediction
+FROM k
+"""
+
+SCORE_CURRENT_EMPLOYEES_SQL = f"""
+SELECT l.id_employee, l.probability, l.prediction, b.risk_category, o.log_odds, msg.message
+FROM ({PREDICT_LABEL_SQL}) l
+JOIN ({RISK_BAND_BUFFERED_SQL}) b USING (id_employee)
+JOIN ({LOG_ODDS_SQL}) o USING (id_employee)
+JOIN ({PREDICTION_MESSAGE_SQL}) msg USING (id_employee)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "risk_ranking": RISK_RANKING_SQL,
+    "score_current_employees": SCORE_CURRENT_EMPLOYEES_SQL,
+    "linear_shap": LINEAR_SHAP_SQL,
+    "attribution_table": ATTRIBUTION_TABLE_SQL,
+    "top_drivers": TOP_DRIVERS_SQL,
+    "top_feature_lists": TOP_FEATURE_LISTS_SQL,
+    "waterfall_steps": WATERFALL_STEPS_SQL,
     "integrity_report": INTEGRITY_REPORT_SQL,
     "prediction_lineage": PREDICTION_LINEAGE_SQL,
     "dashboard_scoring_report": DASHBOARD_SCORING_REPORT_SQL,
