@@ -658,7 +658,79 @@ JOIN ({LOG_ODDS_SQL}) o USING (id_employee)
 JOIN ({PREDICTION_MESSAGE_SQL}) msg USING (id_employee)
 """
 
+_REQUEST_FIELDS = [
+    "id_employee", "eval_number", "code_sondage", "age", "genre", "statut_marital", "ayant_enfants", "departement",
+    "poste", "domaine_etude", "frequence_deplacement", "heures_supplementaires", "revenu_mensuel",
+    "augementation_salaire_precedente", "satisfaction_employee_environnement", "satisfaction_employee_nature_travail",
+    "satisfaction_employee_equipe", "satisfaction_employee_equilibre_pro_perso", "note_evaluation_precedente",
+    "note_evaluation_actuelle", "niveau_hierarchique_poste", "niveau_education", "nb_formations_suivies",
+    "nombre_employee_sous_responsabilite", "distance_domicile_travail", "nombre_heures_travailless",
+    "nombre_experiences_precedentes", "nombre_participation_pee", "annee_experience_totale", "annees_dans_l_entreprise",
+    "annees_dans_le_poste_actuel", "annees_depuis_la_derniere_promotion", "annes_sous_responsable_actuel",
+]
+_SPELLINGS = {
+    "heures_supplementaires": ["heure_supplementaires", "heures_supplementaires", "heures_supplémentaires"],
+    "augementation_salaire_precedente": ["augementation_salaire_precedente", "augmentation_salaire_precedente"],
+    "annes_sous_responsable_actuel": ["annes_sous_responsable_actuel", "annees_sous_responsable_actuel"],
+}
+_TEXT_FIELDS = {"eval_number", "code_sondage", "genre", "statut_marital", "departement", "poste", "domaine_etude",
+                "frequence_deplacement", "heures_supplementaires"}
+_DECIMAL_FIELDS = {"revenu_mensuel", "augementation_salaire_precedente"}
+_OPTIONAL = {"eval_number", "code_sondage", "ayant_enfants", "nombre_heures_travailless"}
+_BOUNDS = {
+    "age": (18, 70), "augementation_salaire_precedente": (0, 35), "satisfaction_employee_environnement": (1, 4),
+    "satisfaction_employee_nature_travail": (1, 4), "satisfaction_employee_equipe": (1, 4),
+    "satisfaction_employee_equilibre_pro_perso": (1, 4), "note_evaluation_precedente": (1, 4),
+    "note_evaluation_actuelle": (1, 4), "niveau_hierarchique_poste": (1, 5), "niveau_education": (1, 5),
+    "nb_formations_suivies": (0, 3), "nombre_employee_sous_responsabilite": (0, 20), "distance_domicile_travail": (0, 50),
+}
+
+
+def _path(spelling: str) -> str:
+    return "'$.\"" + spelling + "\"'"
+
+
+def _field(f: str, what: str) -> str:
+    """Text (``what='text'``) or JSON type (``what='type'``) of the first spelling present."""
+    parts = []
+    for sp in _SPELLINGS.get(f, [f]):
+        value = f"record ->> {_path(sp)}" if what == "text" else f"json_type(record, {_path(sp)})"
+        parts.append(f"WHEN is_obj AND json_exists(record, {_path(sp)}) THEN {value}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def _field_error(f: str) -> str:
+    t, ty = f"{f}__x", f"{f}__ty"
+    if f in _TEXT_FIELDS:
+        bad = f"{ty} IS DISTINCT FROM 'VARCHAR'"
+    elif f == "ayant_enfants":
+        bad = f"NOT ({ty} = 'VARCHAR' OR ({ty} IN ('BIGINT', 'UBIGINT') AND regexp_full_match({t}, '-?[0-9]+')))"
+    else:
+        n = _num(t)
+        ok = f"{n} IS NOT NULL" + (f" AND {n} = floor({n})" if f not in _DECIMAL_FIELDS else "")
+        lo, hi = _BOUNDS.get(f, (0, None))
+        ok += f" AND {n} >= {lo}" + (f" AND {n} <= {hi}" if hi is not None else "")
+        bad = f"NOT coalesce({ok}, FALSE)"
+    if f in _OPTIONAL:
+        return f"({t} IS NOT NULL AND {bad})"
+    return f"({t} IS NULL OR {bad})"
+
+
+VALIDATE_RECORDS_SQL = (
+    "WITH d AS (SELECT batch_id, position, record, "
+    "coalesce(json_valid(record) AND json_type(record) = 'OBJECT', FALSE) AS is_obj FROM score_requests "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id, position ORDER BY received_at) = 1),\n"
+    "f AS (SELECT batch_id, position, "
+    + ", ".join(f"{_field(f, 'text')} AS {f}__x, {_field(f, 'type')} AS {f}__ty" for f in _REQUEST_FIELDS)
+    + " FROM d),\n"
+    "e AS (SELECT batch_id, position, list_filter(list_value("
+    + ", ".join(f"CASE WHEN {_field_error(f)} THEN '{f}' END" for f in sorted(_REQUEST_FIELDS))
+    + "), lambda x: x IS NOT NULL) AS errors FROM f)\n"
+    "SELECT batch_id, position, len(errors) = 0 AS valid, errors FROM e"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "validate_records": VALIDATE_RECORDS_SQL,
     "risk_ranking": RISK_RANKING_SQL,
     "score_current_employees": SCORE_CURRENT_EMPLOYEES_SQL,
     "linear_shap": LINEAR_SHAP_SQL,
