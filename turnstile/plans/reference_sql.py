@@ -729,7 +729,81 @@ VALIDATE_RECORDS_SQL = (
     "SELECT batch_id, position, len(errors) = 0 AS valid, errors FROM e"
 )
 
+_SERVING_LONGS = [
+    "age", "genre", "revenu_mensuel", "nombre_experiences_precedentes", "annee_experience_totale",
+    "annees_dans_l_entreprise", "annees_dans_le_poste_actuel", "nombre_participation_pee", "nb_formations_suivies",
+    "nombre_employee_sous_responsabilite", "distance_domicile_travail", "niveau_education", "frequence_deplacement",
+    "annees_depuis_la_derniere_promotion", "annes_sous_responsable_actuel", "satisfaction_employee_environnement",
+    "note_evaluation_precedente", "niveau_hierarchique_poste", "satisfaction_employee_nature_travail",
+    "satisfaction_employee_equipe", "satisfaction_employee_equilibre_pro_perso", "note_evaluation_actuelle",
+    "heures_supplementaires",
+]
+_SERVING_TEXTS = ["statut_marital", "departement", "poste", "domaine_etude"]
+
+
+def _whole(text: str) -> str:
+    n = _num(text)
+    return f"(CASE WHEN {n} = floor({n}) THEN TRY_CAST({n} AS BIGINT) END)"
+
+
+def _serving_value(f: str) -> str:
+    t = f"{f}__x"
+    if f == "genre":
+        return (f"CAST(CASE WHEN lower(trim({t}, ' 	')) IN ('m', 'homme', 'male') THEN 1 "
+                f"WHEN lower(trim({t}, ' 	')) IN ('f', 'femme', 'female') THEN 0 END AS BIGINT)")
+    if f == "heures_supplementaires":
+        return (f"CAST(CASE WHEN lower(trim({t}, ' 	')) IN ('oui', 'yes', 'true') THEN 1 "
+                f"WHEN lower(trim({t}, ' 	')) IN ('non', 'no', 'false') THEN 0 END AS BIGINT)")
+    if f == "frequence_deplacement":
+        return "CAST(" + _TRAVEL.replace("frequence_deplacement", t) + " AS BIGINT)"
+    return _long(t)
+
+
+_CLEAN_RAW_SELECT = (
+    "batch_id, position, coalesce({rid}, {eid}) AS id_employee, ".format(rid=_whole("id_employee__x"), eid=_key("eval_number__x"))
+    + ", ".join(f"{_serving_value(f)} AS {f}" for f in _SERVING_LONGS)
+    + ", " + _num("replace(replace(augementation_salaire_precedente__x, '%', ''), ',', '.')")
+    + " AS augementation_salaire_precedente, "
+    + ", ".join(f"CASE WHEN {c}__ty = 'VARCHAR' THEN trim({c}__x, ' 	') END AS {c}" for c in _SERVING_TEXTS)
+)
+
+_PARSED_REQUESTS = (
+    "WITH d AS (SELECT batch_id, position, record, "
+    "coalesce(json_valid(record) AND json_type(record) = 'OBJECT', FALSE) AS is_obj FROM score_requests "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id, position ORDER BY received_at) = 1),\n"
+    "f AS (SELECT batch_id, position, "
+    + ", ".join(f"{_field(f, 'text')} AS {f}__x, {_field(f, 'type')} AS {f}__ty" for f in _REQUEST_FIELDS)
+    + " FROM d)\n"
+)
+
+CLEAN_RAW_INPUT_SQL = _PARSED_REQUESTS + f"SELECT {_CLEAN_RAW_SELECT} FROM f"
+
+ENFORCE_SCHEMA_SQL = f"""
+WITH c AS ({CLEAN_RAW_INPUT_SQL})
+SELECT batch_id, position, id_employee, {", ".join(_SERVING_LONGS)}, augementation_salaire_precedente,
+       note_evaluation_actuelle - note_evaluation_precedente AS improvement_evaluation,
+       satisfaction_employee_nature_travail * satisfaction_employee_equipe * satisfaction_employee_equilibre_pro_perso
+         AS total_satisfaction,
+       CASE WHEN annees_dans_l_entreprise IS NULL OR annees_dans_le_poste_actuel IS NULL OR annees_dans_l_entreprise = 0
+            THEN 0.0 ELSE CAST(annees_dans_le_poste_actuel AS DOUBLE) / annees_dans_l_entreprise END AS work_mobility,
+       {", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in _SERVING_TEXTS)}
+FROM c
+"""
+
+FILL_MISSING_IDS_SQL = _PARSED_REQUESTS + f""",
+o AS (SELECT batch_id, position, {_whole("id_employee__x")} AS own FROM f)
+SELECT batch_id, position,
+       CASE WHEN own IS NOT NULL THEN own
+            WHEN (SELECT count(own) FROM o) = 0 THEN row_number() OVER (ORDER BY batch_id, position)
+            ELSE -1 END AS id_employee,
+       own IS NULL AS filled
+FROM o
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "clean_raw_input": CLEAN_RAW_INPUT_SQL,
+    "enforce_schema": ENFORCE_SCHEMA_SQL,
+    "fill_missing_ids": FILL_MISSING_IDS_SQL,
     "validate_records": VALIDATE_RECORDS_SQL,
     "risk_ranking": RISK_RANKING_SQL,
     "score_current_employees": SCORE_CURRENT_EMPLOYEES_SQL,
