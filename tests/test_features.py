@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from turnstile.functions import features as fe
 from turnstile.functions.features import add_derived_features

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from turnstile.operators.merge import merge_extracts
 

@@ -1,6 +1,5 @@
 """Physical-plan checks: no shuffle or Python where none is needed, filters reach the scan."""
 
-import os
 
 from pyspark.sql import functions as F
 

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from turnstile import schemas
 from turnstile.functions import text as tx
 from turnstile.functions.features import add_derived_features
-from turnstile.operators.scoring import add_scores
-from turnstile.operators.validation import enforce_schema
-from turnstile.sources.models import LogisticModel
 from turnstile.sources.requests import is_string
 
 CLEAN_COLUMNS = [f.name for f in schemas.SERVING_SCHEMA.fields if f.name not in schemas.DERIVED]
 
 
-def record_id(parsed: DataFrame | None = None) -> Column:
+def record_id() -> Column:
     """The record's own id when it is a whole number (JSON number or numeric text)."""
     return tx.whole_number(tx.parse_decimal(F.col("id_employee")))
 
@@ -51,19 +48,3 @@ def clean_raw_input(parsed: DataFrame, lead: tuple[str, ...] = ("batch_id", "pos
 def request_features(cleaned: DataFrame) -> DataFrame:
     """Cleaned records plus the three derived features."""
     return add_derived_features(cleaned, on_missing="zero")
-
-
-def score_records(conformed: DataFrame, model: LogisticModel, threshold: float = 0.5) -> DataFrame:
-    """Score conformed serving rows and shape them as prediction rows."""
-    scored = add_scores(conformed, model, threshold=threshold, band="buffered")
-    return scored
-
-
-def trace_ids(batch_id: Column, position: Column) -> Column:
-    """Audit id packed from batch and position: unique while position < 2^24.
-
-    A record outside that range fails the job rather than reuse an id.
-    """
-    packed = F.shiftleft(batch_id.cast("long"), 24) + position.cast("long")
-    ok = (position >= 0) & (position < F.lit(1 << 24)) & (batch_id >= 0) & (batch_id < F.lit(1 << 38))
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("batch or position outside the audit id range")).cast("long"))
