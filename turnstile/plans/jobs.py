@@ -256,7 +256,7 @@ def merge_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     e, _, _ = _extracts(spark, data_dir)
-    return e.select(schemas.EVAL_COLUMNS).distinct()
+    return e.distinct()
 
 
 def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
