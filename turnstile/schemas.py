@@ -1,4 +1,4 @@
-"""Column lists, types, bounds and vocabularies of the HR data contract."""
+"""Column lists, types, bounds and vocabularies of the HR data layout."""
 
 from __future__ import annotations
 
