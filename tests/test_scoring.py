@@ -62,3 +62,14 @@ def test_message_and_percent_text(spark):
 def test_rounded_text(spark):
     vals = [0.12344, -0.05, 0.0, 0.00012, 3.0, -0.00004, 1.23456]
     assert apply(spark, vals, sc.rounded_text) == ["0.1234", "-0.05", "0.0", "0.0001", "3.0", "-0.0", "1.2346"]
+
+
+def test_nan_input_is_unscorable(spark):
+    from turnstile.operators.scoring import add_scores
+    from turnstile.sources.models import LogisticModel, NumericTerm
+
+    model = LogisticModel("t", 0.0, [NumericTerm("num__x", "x", 0.0, 1.0, 1.0)], [])
+    df = spark.createDataFrame([(1, float("nan")), (2, 2.0)], "id_employee long, x double")
+    out = {r["id_employee"]: r for r in add_scores(df, model).collect()}
+    assert out[1]["probability"] is None and out[1]["prediction"] is None and out[1]["risk_category"] is None
+    assert out[2]["prediction"] == "Leave"

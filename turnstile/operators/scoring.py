@@ -24,10 +24,12 @@ def add_scores(df: DataFrame, model: LogisticModel, resolve: Callable[[str], Col
                id_col: str = "id_employee", threshold: float = 0.5, band: str = "buffered") -> DataFrame:
     """Add z, probability, prediction, risk_category, log_odds and message.
 
-    A NULL numeric input gives a NULL score and NULL derived columns.
+    A NULL (or NaN) numeric input gives a NULL score and NULL derived columns.
     """
     z = model.linear_predictor(resolve)
-    df = df.withColumn("z", z).withColumn("probability", sc.sigmoid(F.col("z")))
+    # A NaN input would give a NaN score, which Spark orders above every number
+    # (so it would read as Leave); such rows are unscorable like NULL ones.
+    df = df.withColumn("z", F.when(~F.isnan(z), z)).withColumn("probability", sc.sigmoid(F.col("z")))
     p = F.col("probability")
     banding = {
         "buffered": lambda: sc.risk_band_buffered(p, threshold),
