@@ -50,3 +50,19 @@ def test_empty_and_partial_inputs(spark):
     out = merge_extracts(e, s, v)
     assert out.count() == 0
     assert "a_quitte_l_entreprise" in out.columns
+
+
+def test_null_safe_option_and_strict_encoding(spark):
+    import pytest
+
+    e, s, v = extracts(spark, [None, 1], [1], [1])
+    s = s.union(spark.createDataFrame([("abc", "40", "F", "Ventes")], s.schema))
+    default = merge_extracts(e, s, v).collect()
+    paired = merge_extracts(e, s, v, match_null_keys=True).collect()
+    assert len([r for r in default if r["id_employee"] is None]) == 2
+    nulls = [r for r in paired if r["id_employee"] is None]
+    assert len(nulls) == 1 and nulls[0]["age"] == 40 and nulls[0]["note_evaluation_actuelle"] == 3
+    bad = s.union(spark.createDataFrame([("9", "40", "X", "Ventes")], s.schema))
+    assert merge_extracts(e, bad, v).filter("id_employee = 9").first()["genre"] is None
+    with pytest.raises(Exception, match="unmapped gender"):
+        merge_extracts(e, bad, v, strict=True).collect()

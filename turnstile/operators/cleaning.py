@@ -33,7 +33,15 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def clean_eval_extract(df: DataFrame, raise_unit: str = "points") -> DataFrame:
+def _checked(raw: Column, encoded: Column, name: str, strict: bool) -> Column:
+    """With ``strict``, a non-blank answer outside the vocabulary fails the job."""
+    if not strict:
+        return encoded
+    unmapped = encoded.isNull() & raw.isNotNull() & (tx.strip_ws(raw) != "")
+    return F.when(unmapped, F.raise_error(F.concat(F.lit(f"unmapped {name}: "), raw))).otherwise(encoded)
+
+
+def clean_eval_extract(df: DataFrame, raise_unit: str = "points", strict: bool = False) -> DataFrame:
     """Evaluation extract -> typed rows keyed by employee id.
 
     id from ``eval_number`` (every 'E_' removed), ratings as longs, overtime
@@ -47,14 +55,14 @@ def clean_eval_extract(df: DataFrame, raise_unit: str = "points") -> DataFrame:
             cols.append(tx.parse_long(_c(c)).alias(c))
     ot = _find(df, "heures_supplementaires")
     if ot:
-        cols.append(tx.encode_overtime(_c(ot)).alias("heures_supplementaires"))
+        cols.append(_checked(_c(ot), tx.encode_overtime(_c(ot)), "overtime", strict).alias("heures_supplementaires"))
     rs = _find(df, "augementation_salaire_precedente")
     if rs:
         cols.append(tx.parse_percent(_c(rs), raise_unit).alias("augementation_salaire_precedente"))
     return df.select(cols)
 
 
-def clean_sirh_extract(df: DataFrame) -> DataFrame:
+def clean_sirh_extract(df: DataFrame, strict: bool = False) -> DataFrame:
     """HR-system extract -> numeric key, encoded gender, typed numbers, trimmed text.
 
     Hours worked and any column literally named '...' are dropped.
@@ -65,7 +73,7 @@ def clean_sirh_extract(df: DataFrame) -> DataFrame:
     if "age" in df.columns:
         cols.append(tx.parse_long(_c("age")).alias("age"))
     if "genre" in df.columns:
-        cols.append(tx.encode_gender(_c("genre")).alias("genre"))
+        cols.append(_checked(_c("genre"), tx.encode_gender(_c("genre")), "gender", strict).alias("genre"))
     if "revenu_mensuel" in df.columns:
         cols.append(tx.parse_decimal(_c("revenu_mensuel")).alias("revenu_mensuel"))
     for c in schemas.SIRH_TEXTS:

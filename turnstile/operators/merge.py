@@ -28,7 +28,15 @@ def _pad(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _join_all(parts: list[DataFrame], how: str) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join where NULL keys match each other (all such rows meet in one partition)."""
+    joined = left.alias("l").join(right.alias("r"), F.col(f"l.{KEY}").eqNullSafe(F.col(f"r.{KEY}")), how)
+    key = F.coalesce(F.col(f"l.{KEY}"), F.col(f"r.{KEY}")) if how == "full" else F.col(f"l.{KEY}")
+    rest = [F.col(f"l.{c}") for c in left.columns if c != KEY] + [F.col(f"r.{c}") for c in right.columns if c != KEY]
+    return joined.select(key.alias(KEY), *rest)
+
+
+def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False) -> DataFrame:
     """Equi-join on the employee key, left to right, where NULL keys never match.
 
     For outer joins the NULL-key rows of every input are set aside before the
@@ -36,6 +44,13 @@ def _join_all(parts: list[DataFrame], how: str) -> DataFrame:
     left in they would all hash to one partition. A full outer join of
     non-NULL keys never yields a NULL key, so nothing else needs splitting.
     """
+    if how not in ("full", "inner"):
+        raise ValueError("how must be 'full' or 'inner'")
+    if match_null_keys:
+        out = parts[0]
+        for p in parts[1:]:
+            out = _null_safe_join(out, p, how)
+        return out
     if how == "inner":
         out = parts[0]
         for p in parts[1:]:
@@ -52,25 +67,31 @@ def _join_all(parts: list[DataFrame], how: str) -> DataFrame:
     return out
 
 
-def clean_all(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_all(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame,
+              strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean each extract and conform it to its typed layout (absent columns NULL)."""
-    e = cleaning.conform(cleaning.clean_eval_extract(eval_df), schemas.CLEAN_EVAL_SCHEMA)
-    s = cleaning.conform(cleaning.clean_sirh_extract(sirh_df), schemas.CLEAN_SIRH_SCHEMA)
+    e = cleaning.conform(cleaning.clean_eval_extract(eval_df, strict=strict), schemas.CLEAN_EVAL_SCHEMA)
+    s = cleaning.conform(cleaning.clean_sirh_extract(sirh_df, strict=strict), schemas.CLEAN_SIRH_SCHEMA)
     v = cleaning.conform(cleaning.clean_sondage_extract(sondage_df), schemas.CLEAN_SONDAGE_SCHEMA)
     return e, s, v
 
 
 def merge_extracts(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame,
-                   how: str = "full", dedupe: bool = True) -> DataFrame:
+                   how: str = "full", dedupe: bool = True, match_null_keys: bool = False,
+                   strict: bool = False) -> DataFrame:
     """Clean the three raw extracts and join them on the employee key.
 
     ``how='full'`` keeps every employee seen in any extract (columns of a
     missing side are NULL); ``how='inner'`` keeps only employees present in
     all three. Repeated keys pair every matching row. The children answer is
     then encoded and exact repeat rows are kept once.
+
+    ``match_null_keys`` pairs rows whose keys are both NULL (off by default:
+    it joins unrelated people). ``strict`` fails on an unmapped gender or
+    overtime answer instead of leaving it NULL.
     """
-    e, s, v = clean_all(eval_df, sirh_df, sondage_df)
-    joined = _join_all([e, s, v], how)
+    e, s, v = clean_all(eval_df, sirh_df, sondage_df, strict)
+    joined = _join_all([e, s, v], how, match_null_keys)
     out = joined.withColumn("ayant_enfants", tx.encode_children(F.col("ayant_enfants")))
     out = out.select(MERGED_COLUMNS)
     return out.distinct() if dedupe else out

@@ -403,21 +403,30 @@ def _summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_scoring_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Merge the uploads, score and band them, and write Summary, Features and Metrics tables."""
+def dashboard_scoring_report(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                             fmt: str = "parquet") -> DataFrame:
+    """Merge the uploads, score and band them, and write Summary, Features and Metrics tables.
+
+    ``fmt`` is the format of the written tables ('parquet' or 'csv' with a header).
+    """
     scored, model = _report_rows(spark, data_dir, threshold)
     scored = scored.persist()
     out = work_dir(spark, "dashboard_report", fresh=True)
     summary = _summary(scored)
-    summary.write.parquet(f"{out}/summary")
+
+    def write(df: DataFrame, name: str) -> None:
+        df.write.format(fmt).option("header", True).save(f"{out}/{name}")
+
+    write(summary, "summary")
     valid = scored.filter(F.col("probability").isNotNull())
     attr = explain.attributions(valid, model, F.col, keep=("prediction",))
-    attr.select(F.col("id_employee").alias("Employee_ID"), F.inline("phis"), F.col("prediction").alias("Prediction")).select(
-        "Employee_ID", F.col("feature").alias("Feature"), F.col("phi").alias("Coefficient"), "Prediction"
-    ).write.parquet(f"{out}/features")
-    metrics.prediction_summary(summary).write.parquet(f"{out}/metrics")
+    features = attr.select(
+        F.col("id_employee").alias("Employee_ID"), F.inline("phis"), F.col("prediction").alias("Prediction")
+    ).select("Employee_ID", F.col("feature").alias("Feature"), F.col("phi").alias("Coefficient"), "Prediction")
+    write(features, "features")
+    write(metrics.prediction_summary(summary), "metrics")
     scored.unpersist()
-    return spark.read.parquet(f"{out}/summary")
+    return spark.read.format(fmt).schema(summary.schema).option("header", True).load(f"{out}/summary")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
