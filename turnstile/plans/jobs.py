@@ -275,12 +275,14 @@ def latest_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring current employees
 
 
-def _scored_current(spark: SparkSession, data_dir: str, threshold: float = 0.5, band: str = "buffered") -> DataFrame:
-    return score_current(_store(spark, data_dir), _model(spark, data_dir), threshold, band)
+def _scored_current(spark: SparkSession, data_dir: str, threshold: float = 0.5, band: str = "buffered",
+                    version: str = MODEL_VERSION) -> DataFrame:
+    return score_current(_store(spark, data_dir), _model(spark, data_dir, version), threshold, band)
 
 
-def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored_current(spark, data_dir).select("id_employee", "probability")
+def predict_proba(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION) -> DataFrame:
+    """Probability of leaving for every current employee under model ``version``."""
+    return _scored_current(spark, data_dir, version=version).select("id_employee", "probability")
 
 
 def predict_label(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
