@@ -156,3 +156,21 @@ def test_smote_exact_uses_true_neighbours(spark):
         v = r["features"][0]
         assert any(lo - 1e-12 <= v <= hi + 1e-12 for lo, hi in segments)
     assert len(out) == 5
+
+
+def test_exact_neighbour_search_matches_brute_force(spark):
+    from turnstile.operators.smote import _exact_neighbours
+
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(37, 4))
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "uid long, features array<double>")
+    k = 4
+    got = {}
+    for r in _exact_neighbours(df, k, block_size=8, n=len(pts)).collect():
+        got.setdefault(r["uid"], []).append((r["nn"], r["ruid"], r["d"]))
+    for i, p in enumerate(pts):
+        d = np.sqrt(((pts - p) ** 2).sum(1))
+        d[i] = np.inf
+        expected = np.sort(d)[:k]
+        found = sorted(x[2] for x in got[i])
+        assert np.allclose(found, expected, atol=1e-9)

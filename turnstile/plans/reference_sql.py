@@ -800,7 +800,38 @@ SELECT batch_id, position,
 FROM o
 """
 
+_KNOWN_KEYS = sorted({sp for f in _REQUEST_FIELDS for sp in _SPELLINGS.get(f, [f])})
+
+READ_REQUESTS_SQL = (
+    "WITH d AS (SELECT batch_id, position, received_at, source, record, "
+    "coalesce(json_valid(record) AND json_type(record) = 'OBJECT', FALSE) AS is_obj FROM score_requests "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id, position ORDER BY received_at) = 1)\n"
+    "SELECT batch_id, position, received_at, source, "
+    + ", ".join(f"{_field(f, 'text')} AS {f}" for f in _REQUEST_FIELDS)
+    + ", CASE WHEN is_obj THEN list_sort(list_filter(json_keys(record), lambda k: NOT list_contains(["
+    + ", ".join(f"'{k}'" for k in _KNOWN_KEYS)
+    + "], k))) ELSE ['<unparsable>'] END AS unknown_fields FROM d"
+)
+
+
+def _renamed(f: str) -> str:
+    first, *others = _SPELLINGS[f]
+    return (f"(is_obj AND NOT json_exists(record, {_path(first)}) AND ("
+            + " OR ".join(f"json_exists(record, {_path(o)})" for o in others) + "))")
+
+
+HARMONIZE_COLUMNS_SQL = (
+    "WITH d AS (SELECT batch_id, position, record, "
+    "coalesce(json_valid(record) AND json_type(record) = 'OBJECT', FALSE) AS is_obj FROM score_requests "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id, position ORDER BY received_at) = 1)\n"
+    "SELECT batch_id, position, "
+    + ", ".join(f"{_field(f, 'text')} AS {f}" for f in _SPELLINGS)
+    + ", " + " OR ".join(_renamed(f) for f in _SPELLINGS) + " AS renamed FROM d"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "read_requests": READ_REQUESTS_SQL,
+    "harmonize_columns": HARMONIZE_COLUMNS_SQL,
     "clean_raw_input": CLEAN_RAW_INPUT_SQL,
     "enforce_schema": ENFORCE_SCHEMA_SQL,
     "fill_missing_ids": FILL_MISSING_IDS_SQL,
