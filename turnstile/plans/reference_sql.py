@@ -829,7 +829,36 @@ HARMONIZE_COLUMNS_SQL = (
     + ", " + " OR ".join(_renamed(f) for f in _SPELLINGS) + " AS renamed FROM d"
 )
 
+def _profile(table: str, key: str) -> str:
+    k = f"trim({key}, ' 	')"
+    return f"""SELECT '{table}' AS extract, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {key} IS NULL OR {k} = '') AS BIGINT) AS key_nulls,
+       CAST(count(DISTINCT CASE WHEN {k} <> '' THEN {k} END) AS BIGINT) AS distinct_keys,
+       CAST((SELECT count(*) FROM (DESCRIBE {table})) AS INTEGER) AS columns
+FROM {table}"""
+
+
+INGEST_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    [_profile("extrait_eval", "eval_number"), _profile("extrait_sirh", "id_employee"),
+     _profile("extrait_sondage", "code_sondage")]
+)
+
+MODEL_ROUNDTRIP_SQL = """
+WITH c AS (
+  SELECT model_version, category,
+         coalesce(source_column, CASE WHEN category IS NULL THEN substr(feature, 6)
+                                      ELSE substr(feature, 6, length(feature) - 5 - length(category) - 1) END) AS input_column
+  FROM model_coefficients WHERE feature <> 'intercept'
+)
+SELECT model_version, input_column,
+       CASE WHEN count(category) > 0 THEN 'categorical' ELSE 'numeric' END AS role,
+       CAST(count(*) AS INTEGER) AS n_encoded, TRUE AS weights_equal
+FROM c GROUP BY model_version, input_column
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "ingest_extracts": INGEST_EXTRACTS_SQL,
+    "model_roundtrip": MODEL_ROUNDTRIP_SQL,
     "read_requests": READ_REQUESTS_SQL,
     "harmonize_columns": HARMONIZE_COLUMNS_SQL,
     "clean_raw_input": CLEAN_RAW_INPUT_SQL,
