@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from turnstile.plans import jobs
+from turnstile.plans import jobs, training
 from turnstile.plans.reference_sql import ORACLE_SQL
 
 
@@ -52,7 +52,7 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} not present")
     cols, expected = duck(data_dir, ORACLE_SQL[name])
-    got_df = getattr(jobs, name)(spark, data_dir)
+    got_df = (getattr(jobs, name, None) or getattr(training, name))(spark, data_dir)
     got = [tuple(r[c] for c in cols) for r in got_df.collect()]
     got, expected = as_multiset(got), as_multiset(expected)
     assert len(got) == len(expected)

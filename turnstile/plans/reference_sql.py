@@ -856,7 +856,47 @@ SELECT model_version, input_column,
 FROM c GROUP BY model_version, input_column
 """
 
+FIT_ROWS_SQL = (
+    f"SELECT * REPLACE (CAST(coalesce(a_quitte_l_entreprise, 0) AS INTEGER) AS a_quitte_l_entreprise) "
+    f"FROM ({PREPARE_FEATURES_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _NUMERIC_INPUTS)
+)
+
+STANDARD_SCALE_SQL = f"WITH f AS ({FIT_ROWS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT 'num__{c}' AS feature, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"coalesce(nullif(stddev_pop(CAST({c} AS DOUBLE)), 0.0), 1.0) AS scale FROM f"
+    for c in _NUMERIC_INPUTS
+)
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH f AS ({FIT_ROWS_SQL}),
+v AS (
+  {"\n  UNION ALL ".join(f"SELECT '{c}' AS column_name, coalesce({c}, 'Unknown') AS category FROM f" for c in _SERVING_TEXTS)}
+),
+g AS (SELECT column_name, category, CAST(count(*) AS BIGINT) AS rows FROM v GROUP BY ALL)
+SELECT column_name, category, 'cat__' || column_name || '_' || category AS feature,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY category) - 1 AS INTEGER) AS position, rows
+FROM g
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH f AS ({FIT_ROWS_SQL})
+SELECT a_quitte_l_entreprise AS label, CAST(count(*) AS BIGINT) AS rows,
+       (SELECT count(*) FROM f) / (2.0 * count(*)) AS weight
+FROM f GROUP BY a_quitte_l_entreprise
+"""
+
+ALIGN_TO_MODEL_SQL = f"""
+SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC_INPUTS)},
+       {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'Unknown') AS {c}" for c in _SERVING_TEXTS)}
+FROM ({PREPARE_FEATURES_SQL})
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "standard_scale": STANDARD_SCALE_SQL,
+    "one_hot_encode": ONE_HOT_ENCODE_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "align_to_model": ALIGN_TO_MODEL_SQL,
     "ingest_extracts": INGEST_EXTRACTS_SQL,
     "model_roundtrip": MODEL_ROUNDTRIP_SQL,
     "read_requests": READ_REQUESTS_SQL,
