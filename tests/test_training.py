@@ -174,3 +174,25 @@ def test_exact_neighbour_search_matches_brute_force(spark):
         expected = np.sort(d)[:k]
         found = sorted(x[2] for x in got[i])
         assert np.allclose(found, expected, atol=1e-9)
+
+
+def test_blocked_neighbours_recall_against_brute_force(spark):
+    from turnstile.operators.smote import _blocked_neighbours
+
+    rng = np.random.default_rng(11)
+    centers = rng.normal(scale=6.0, size=(6, 5))
+    pts = np.vstack([c + rng.normal(size=(40, 5)) for c in centers])
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "uid long, features array<double>")
+    k = 5
+    found = {}
+    for r in _blocked_neighbours(df, k, block_size=32, seed=42, dim=5, projections=3).collect():
+        found.setdefault(r["uid"], set()).add(r["ruid"])
+    hits = 0
+    for i, p in enumerate(pts):
+        d = np.sqrt(((pts - p) ** 2).sum(1))
+        d[i] = np.inf
+        true = set(np.argsort(d)[:k].tolist())
+        hits += len(true & found.get(i, set()))
+        assert len(found.get(i, set())) == k
+    # bounded blocks of 32 out of 240 rows still recover most true neighbours
+    assert hits / (k * len(pts)) >= 0.6
