@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--master", default=None, help="Spark master when starting a local session")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
-    parser.add_argument("--out", default=None, help="write the result to this path")
+    parser.add_argument("--out", default=None, help="write the result to this new path")
     parser.add_argument("--format", default="parquet", help="output format for --out")
     parser.add_argument("--list", action="store_true", help="list job names and exit")
     args = parser.parse_args(argv)
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     fn = getattr(jobs, args.job, None) or getattr(training, args.job)
     df = fn(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").format(args.format).save(args.out)
+        df.write.format(args.format).save(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

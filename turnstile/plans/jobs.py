@@ -478,7 +478,7 @@ def initial_store_load(spark: SparkSession, data_dir: str, store_path: str | Non
     rows = store_ops.initial_load(_store_candidates(spark, data_dir), empty, _now())
     if not empty:
         return rows
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -46,16 +46,20 @@ def parse_and_validate(log: DataFrame, deduped: bool = False) -> DataFrame:
     )
 
 
-def stage_validated(log: DataFrame, path: str, deduped: bool = False) -> DataFrame:
-    """Write validated records partitioned by ``valid`` and read them back.
+def stage_validated(log: DataFrame, path: str, deduped: bool = False, tag: str = "batch") -> DataFrame:
+    """Write validated records under ``path`` (partitions ``ingest=tag/valid=...``) and read them back.
 
     Rejects and valid records become separate partitions, so later steps read
     only what they need, and the parsing is never re-run by a later filter.
+    Re-running a tag replaces only that tag's partitions.
     """
-    staged = parse_and_validate(log, deduped)
-    staged.write.mode("overwrite").partitionBy("valid").parquet(path)
+    staged = parse_and_validate(log, deduped).withColumn("ingest", F.lit(tag))
+    staged.write.mode("overwrite").partitionBy("ingest", "valid").parquet(path)
     # Explicit schema: an empty micro-batch leaves no data files to infer from.
-    return log.sparkSession.read.schema(staged.schema).parquet(path)
+    spark = log.sparkSession
+    return spark.read.schema(staged.schema).option("basePath", path).parquet(path).filter(
+        F.col("ingest") == tag
+    ).drop("ingest")
 
 
 def score_valid(valid: DataFrame, model: LogisticModel, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
@@ -72,9 +76,9 @@ def score_valid(valid: DataFrame, model: LogisticModel, threshold: float = 0.5)
 
 
 def score_log(log: DataFrame, model: LogisticModel, staging: str, threshold: float = 0.5,
-              deduped: bool = False) -> ScoredLog:
+              deduped: bool = False, tag: str = "batch") -> ScoredLog:
     """Validate (staged under ``staging``), then clean, conform and score a request log."""
-    staged = stage_validated(log, staging, deduped)
+    staged = stage_validated(log, staging, deduped, tag)
     rejects = staged.filter(~F.col("valid")).select("batch_id", "position", "received_at", "source", "record", "errors")
     cleaned, scored = score_valid(staged.filter(F.col("valid")), model, threshold)
     return ScoredLog(parsed=staged, rejects=rejects, updates=cleaned, scored=scored)
@@ -148,7 +152,7 @@ def run_scoring(spark: SparkSession, log: DataFrame, model: LogisticModel, store
     store version read is never overwritten. Returns the new store path.
     """
     stamp = stamp if stamp is not None else F.current_timestamp()
-    result = score_log(log, model, f"{out_dir}/validated/ingest={tag}", threshold, deduped=deduped)
+    result = score_log(log, model, f"{out_dir}/validated", threshold, deduped=deduped, tag=tag)
     scored = result.scored.persist()
     try:
         rejects = result.rejects.withColumn("ingest", F.lit(tag))
@@ -157,8 +161,13 @@ def run_scoring(spark: SparkSession, log: DataFrame, model: LogisticModel, store
             "overwrite"
         ).partitionBy("ingest").parquet(f"{out_dir}/predictions")
         new_store = store_ops.upsert(store, result.updates, stamp)
-        store_path = f"{out_dir}/store/version={store_version or tag}"
-        new_store.write.mode("overwrite").parquet(store_path)
+        version = store_version or tag
+        # Each store version is its own partition: writing one never touches the
+        # version being read, and re-running a tag replaces only its version.
+        new_store.withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy("version").parquet(
+            f"{out_dir}/store"
+        )
+        store_path = f"{out_dir}/store/version={version}"
         write_audit(audit_rows(scored, model.version), f"{out_dir}/audit", tag, stamp)
     finally:
         scored.unpersist()

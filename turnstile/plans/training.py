@@ -150,7 +150,7 @@ def snapshot_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_splits(split_df: DataFrame, path: str) -> None:
-    split_df.write.mode("overwrite").partitionBy("split").parquet(path)
+    split_df.write.partitionBy("split").parquet(path)
 
 
 def read_splits(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -167,7 +167,7 @@ class LogisticModel:
 
 def save_model_table(coefficients: DataFrame, path: str) -> None:
     """Write a coefficient table (one or more versions), partitioned by version."""
-    coefficients.select([f.name for f in COEFFICIENT_SCHEMA.fields]).write.mode("overwrite").partitionBy(
+    coefficients.select([f.name for f in COEFFICIENT_SCHEMA.fields]).write.partitionBy(
         "model_version"
     ).parquet(path)
 

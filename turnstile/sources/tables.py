@@ -103,6 +103,6 @@ def persist_extracts(frames: dict[str, DataFrame], out_dir: str) -> dict[str, st
     written = {}
     for name, df in frames.items():
         path = f"{out_dir.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written[name] = path
     return written
