@@ -61,14 +61,17 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged(spark: SparkSession, data_dir: str, how: str = "full") -> DataFrame:
+    """Cleaned extracts joined on the employee key (full outer by default)."""
     return _merge(*_extracts(spark, data_dir), how=how)
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged employees with the travel code and the three derived features."""
     return _prepare(merged(spark, data_dir))
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table: prepared employees with the 0/1 leaving label."""
     return training_table(merged(spark, data_dir))
 
 
@@ -89,6 +92,7 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overtime, raise and manager-years values under one name each, and whether a variant spelling was used."""
     return rq.harmonize_columns(_log(spark, data_dir))
 
 
@@ -96,6 +100,7 @@ def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation extract's raise text as points and as a fraction."""
     e, _, _ = _extracts(spark, data_dir)
     raw = F.col("augementation_salaire_precedente")
     return e.select(
@@ -107,29 +112,34 @@ def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overtime answer of each evaluation row as 1, 0 or NULL."""
     e, _, _ = _extracts(spark, data_dir)
     raw = F.col("heure_supplementaires")
     return e.select("eval_number", raw.alias("raw"), tx.encode_overtime(raw).alias("heures_supplementaires"))
 
 
 def encode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender text of each HR-system row as 1 (male), 0 (female) or NULL."""
     _, s, _ = _extracts(spark, data_dir)
     return s.select("id_employee", F.col("genre").alias("raw"), tx.encode_gender(F.col("genre")).alias("genre"))
 
 
 def encode_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The has-children answer of each survey row as 1, 0 or NULL."""
     _, _, v = _extracts(spark, data_dir)
     raw = F.col("ayant_enfants")
     return v.select("code_sondage", raw.alias("raw"), tx.encode_children(raw).alias("ayant_enfants"))
 
 
 def encode_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The travel frequency of each survey row as its 0/1/2 code."""
     _, _, v = _extracts(spark, data_dir)
     raw = F.col("frequence_deplacement")
     return v.select("code_sondage", raw.alias("raw"), tx.encode_travel(raw).alias("frequence_deplacement"))
 
 
 def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The has-left answer of each survey row as the 0/1 label; fails if the column is absent."""
     _, _, v = _extracts(spark, data_dir)
     if schemas.LABEL not in v.columns:
         raise ValueError(f"survey extract has no {schemas.LABEL} column")
@@ -138,6 +148,7 @@ def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric employee key derived from every key text of the three extracts."""
     e, s, v = _extracts(spark, data_dir)
     parts = [
         e.select(F.lit("eval").alias("source"), F.col("eval_number").alias("raw_key")),
@@ -149,11 +160,13 @@ def derive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HR-system extract without the hours-worked column (and any '...' column)."""
     _, s, _ = _extracts(spark, data_dir)
     return cleaning.drop_unused(s)
 
 
 def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey extract with missing markers as NULL, counts typed and text trimmed."""
     _, _, v = _extracts(spark, data_dir)
     texts = ["code_sondage", schemas.LABEL, "domaine_etude", "ayant_enfants", "frequence_deplacement"]
     return cleaning.normalize_missing(v, schemas.SONDAGE_LONGS, texts, order=schemas.SONDAGE_COLUMNS)
@@ -177,40 +190,48 @@ def fill_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_eval_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation extract cleaned: numeric key, typed ratings, encoded overtime, raise in points."""
     e, _, _ = _extracts(spark, data_dir)
     return cleaning.clean_eval_extract(e)
 
 
 def clean_sirh_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HR-system extract cleaned: numeric key, encoded gender, typed numbers, trimmed text."""
     _, s, _ = _extracts(spark, data_dir)
     return cleaning.clean_sirh_extract(s)
 
 
 def clean_sondage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey extract cleaned: numeric key, 0/1 label, typed counts, trimmed text."""
     _, _, v = _extracts(spark, data_dir)
     return cleaning.clean_sondage_extract(v)
 
 
 def clean_raw_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request records cleaned by the serving rules (no validation)."""
     parsed = rq.parse_records(rq.dedupe_deliveries(_log(spark, data_dir)))
     return _clean_raw(parsed)
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready employee rows: travel code plus the three derived features."""
     return prepared(spark, data_dir)
 
 
 def improvement_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current minus previous rating of each evaluated employee."""
     e = clean_eval_extract(spark, data_dir)
     return e.select("id_employee", "note_evaluation_actuelle", "note_evaluation_precedente", _impr().alias("improvement_evaluation"))
 
 
 def total_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product of work, team and work-life satisfaction of each evaluated employee."""
     e = clean_eval_extract(spark, data_dir)
     return e.select("id_employee", _tsat().alias("total_satisfaction"))
 
 
 def work_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in role over years in company of each HR-system employee."""
     s = clean_sirh_extract(spark, data_dir)
     return s.select("id_employee", _wmob().alias("work_mobility"))
 
@@ -219,16 +240,19 @@ def work_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned request records conformed to the fixed 32-column serving schema."""
     parsed = rq.parse_records(rq.dedupe_deliveries(_log(spark, data_dir)))
     return validation.enforce_schema(request_features(_clean_raw(parsed)), lead=["batch_id", "position"])
 
 
 def align_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared employees aligned to the stored model's input columns."""
     model = _model(spark, data_dir)
     return validation.align_to_model(prepared(spark, data_dir), model.numeric_sources, model.categorical_sources)
 
 
 def range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the merged employees holding values outside their allowed range."""
     return validation.range_report(merged(spark, data_dir))
 
 
@@ -239,6 +263,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate keys, orphaned references and missing required values in the store and audit tables."""
     t = {n: read_table(spark, data_dir, n) for n in ("employee_store", "model_inputs", "model_outputs", "prediction_traces")}
     return _integrity(t["employee_store"], t["model_inputs"], t["model_outputs"], t["prediction_traces"])
 
@@ -247,28 +272,34 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All employees seen in any extract, cleaned and joined."""
     return merged(spark, data_dir, "full")
 
 
 def merge_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees present in all three extracts, cleaned and joined."""
     return merged(spark, data_dir, "inner")
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation extract with exact repeat rows kept once."""
     e, _, _ = _extracts(spark, data_dir)
     return e.distinct()
 
 
 def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction trace with its input, output and stored employee."""
     t = {n: read_table(spark, data_dir, n) for n in ("employee_store", "model_inputs", "model_outputs", "prediction_traces")}
     return _lineage(t["prediction_traces"], t["model_inputs"], t["model_outputs"], t["employee_store"])
 
 
 def employee_history(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Given employees (default id 1) with every recorded model input."""
     return _history(_store(spark, data_dir), read_table(spark, data_dir, "model_inputs"), ids or [1])
 
 
 def latest_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store collapsed to each employee's latest row."""
     return store_ops.latest_rows(_store(spark, data_dir))
 
 
@@ -286,26 +317,32 @@ def predict_proba(spark: SparkSession, data_dir: str, version: str = MODEL_VERSI
 
 
 def predict_label(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Leave or Stay for every current employee at threshold ``threshold``."""
     return _scored_current(spark, data_dir, threshold).select("id_employee", "probability", "prediction")
 
 
 def risk_band_buffered(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """High/Medium/Low around the threshold with a 0.05 buffer and a 0.20 floor."""
     return _scored_current(spark, data_dir, threshold).select("id_employee", "probability", "risk_category")
 
 
 def risk_band_symmetric(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """High/Medium/Low within 0.1 either side of the threshold."""
     return _scored_current(spark, data_dir, threshold, "symmetric").select("id_employee", "probability", "risk_category")
 
 
 def risk_band_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High/Medium/Low by fixed log-odds cut-offs (probabilities 0.3 and 0.7)."""
     return _scored_current(spark, data_dir, band="fixed").select("id_employee", "z", "risk_category")
 
 
 def log_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped log-odds of every current employee's probability."""
     return _scored_current(spark, data_dir).select("id_employee", "probability", "log_odds")
 
 
 def prediction_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable sentence per current employee: label, percent risk and band."""
     return _scored_current(spark, data_dir).select("id_employee", "message")
 
 
@@ -320,6 +357,7 @@ def score_current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current employees per risk band."""
     return metrics.risk_distribution(_scored_current(spark, data_dir))
 
 
@@ -359,11 +397,13 @@ def _attributions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()
 
 
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact additive attribution of each scored employee's log-odds to every model feature."""
     attr, _ = _attributions(spark, data_dir)
     return explain.linear_shap(attr)
 
 
 def attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report table of attributions with each employee's predicted label."""
     attr, _ = _attributions(spark, data_dir, keep=("prediction",))
     return attr.select(F.col("id_employee").alias("Employee_ID"), F.inline("phis"), F.col("prediction").alias("Prediction")).select(
         "Employee_ID", F.col("feature").alias("Feature"), F.col("phi").alias("Coefficient"), "Prediction"
@@ -371,16 +411,19 @@ def attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features pushing each employee's risk most, with a readable name and direction."""
     attr, model = _attributions(spark, data_dir)
     return explain.top_drivers(attr, model)
 
 
 def top_feature_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten strongest features and their attributions as two '; '-joined lists."""
     attr, _ = _attributions(spark, data_dir)
     return explain.top_feature_lists(attr)
 
 
 def waterfall_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten steps from the base value to each employee's log-odds."""
     attr, _ = _attributions(spark, data_dir)
     return explain.waterfall_steps(attr)
 
@@ -437,26 +480,32 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Confusion cells of the report's labelled, scored rows at a threshold."""
     return metrics.confusion_matrix(_labelled(spark, data_dir), threshold)
 
 
 def confusion_normalized(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Confusion shares per actual class."""
     return metrics.confusion_normalized(_labelled(spark, data_dir), threshold)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Accuracy, precision, recall, F1 and flagged count at a threshold."""
     return metrics.classification_metrics(_labelled(spark, data_dir), threshold)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells and metrics at every threshold from 0 to 1 in steps of 0.01."""
     return metrics.threshold_sweep(_labelled(spark, data_dir))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of the report's probability ranking."""
     return metrics.average_precision(_labelled(spark, data_dir))
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric/Value rows: employees processed, predicted to leave and to stay."""
     scored, _ = _report_rows(spark, data_dir)
     return metrics.prediction_summary(_summary(scored))
 

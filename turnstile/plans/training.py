@@ -33,10 +33,12 @@ BEST_K = 5
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The training table split 75/25 with class shares kept (seeded)."""
     return _split(training(spark, data_dir), seed=seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """The training table assigned to k class-balanced folds (seeded)."""
     return _folds(training(spark, data_dir), k=k, seed=seed)
 
 
@@ -45,6 +47,7 @@ def _fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of each numeric model input over the fit rows."""
     means, scales = scale_stats(_fit_rows(spark, data_dir))
     rows = [(f"num__{c}", m, s) for c, m, s in zip(schemas.NUMERIC_INPUTS, means, scales)]
     return spark.createDataFrame(rows, "feature string, mean double, scale double")
@@ -72,22 +75,26 @@ def _assembled(spark: SparkSession, data_dir: str):
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense design vector of each fit row, with its label."""
     rows, _ = _assembled(spark, data_dir)
     return rows.select("id_employee", "label", "features")
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Fit rows plus SMOTE rows (exact neighbours) until both classes are equal."""
     rows, _ = _assembled(spark, data_dir)
     return smote(rows, k=k, seed=seed, method="exact")
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
                             block_size: int = 256) -> DataFrame:
+    """Fit rows plus SMOTE rows with neighbours searched in bounded blocks."""
     rows, _ = _assembled(spark, data_dir)
     return smote(rows, k=k, seed=seed, method="blocked", block_size=block_size)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced weight per label class over the fit rows."""
     return class_weight_table(_fit_rows(spark, data_dir))
 
 
@@ -146,10 +153,12 @@ def snapshot(spark: SparkSession, table: DataFrame, name: str, out_dir: str, bes
 
 
 def snapshot_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a stamped copy of the training table and its manifest; return the manifest."""
     return snapshot(spark, training(spark, data_dir), "attrition", work_dir(spark, "snapshots"))
 
 
 def write_splits(split_df: DataFrame, path: str) -> None:
+    """Write a split table partitioned by ``split``."""
     split_df.write.partitionBy("split").parquet(path)
 
 
@@ -163,6 +172,7 @@ def read_splits(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 
 def split_tables(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Write the stratified split partitioned by split and read train and test back."""
     df = _split(training(spark, data_dir), seed=seed)
     path = work_dir(spark, "splits", fresh=True)
     write_splits(df, path)
