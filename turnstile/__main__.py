@@ -24,7 +24,7 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="turnstile", description="Run a turnstile job over a folder of tables.")
-    parser.add_argument("job", help="job name, e.g. risk_ranking (see --list)")
+    parser.add_argument("job", nargs="?", default="list", help="job name, e.g. risk_ranking (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--master", default=None, help="Spark master when starting a local session")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
