@@ -568,7 +568,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     serving.check_audit_ids(existing)
     out = work_dir(spark, "audit", fresh=True)
     result = serving.score_log(_log(spark, data_dir), model, f"{out}/validated")
-    rows = serving.audit_rows(result.scored, model.version).persist()
+    rows = serving.audit_rows(result.scored, model.version).checkpoint()
     serving.write_audit(rows, out, "batch", _now())
     traces = serving.read_audit_table(spark, existing["prediction_traces"], f"{out}/prediction_traces")
     new = traces.join(rows.select("trace_id"), "trace_id", "left_semi")

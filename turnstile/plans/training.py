@@ -23,7 +23,7 @@ from turnstile.operators.training import (
     vocabulary_table,
 )
 from turnstile.plans.jobs import training
-from turnstile.session import work_dir
+from turnstile.session import checkpoint_root, work_dir
 from turnstile.sources.models import COEFFICIENT_SCHEMA, save_model_table
 
 # Hyper-parameters of the best recorded run (best mean recall).
@@ -69,7 +69,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assembled(spark: SparkSession, data_dir: str):
-    fit = _fit_rows(spark, data_dir).persist()
+    checkpoint_root(spark)
+    fit = _fit_rows(spark, data_dir).checkpoint()
     pre = fit_preprocessor(fit)
     return assemble(fit, pre), pre
 
@@ -211,11 +212,11 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = 42,
     """Fit on the train split (best recorded parameters by default), score the test split,
     and report cells and metrics at 0.3, 0.5 and 0.7."""
     cand = cand or Candidate(BEST_C, BEST_L1_RATIO, None, BEST_K)
-    split_df = _split(training(spark, data_dir), seed=seed).persist()
+    split_df = _split(training(spark, data_dir), seed=seed).checkpoint()
     train = split_df.filter(F.col("split") == "train").drop("split")
     test = fit_rows(split_df.filter(F.col("split") == "test").drop("split"))
     pre, lf = refit(train, cand, seed=seed)
-    scored = probabilities(assemble(test, pre), lf).select("p", F.col("label").alias("y")).persist()
+    scored = probabilities(assemble(test, pre), lf).select("p", F.col("label").alias("y")).checkpoint()
     parts = [
         metrics.with_metrics(metrics.confusion_matrix(scored, t)).select(
             "threshold", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "flagged"
