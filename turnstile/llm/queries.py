@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import embedding_dedup, simhash
+from turnstile.llm import decontamination, embedding_dedup, license_scan, simhash
 from turnstile.llm.common import table
 
 
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document says about licences: labels, places and confidence."""
+    found = license_scan.scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.drop("text", "licenses")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other values in its slots."""
+    return decontamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly parallel vectors of equal label, with each vector's number of links."""
     return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"))
