@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import decontamination, embedding_dedup, license_scan, simhash
+from turnstile.llm import byte_bpe, decontamination, embedding_dedup, license_scan, simhash, token_files, warc
 from turnstile.llm.common import table
+from turnstile.session import work_dir
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +37,26 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as counts and digests."""
+    vocabulary = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.with_token_ids(table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return byte_bpe.with_decoded_text(coded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to binary files, read them back and sum them up."""
+    path = work_dir(spark, "llm", "token-files", fresh=True)
+    token_files.write_token_files(table(spark, folder, "documents"), path, _vocabulary("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path, lambda ids: (zlib.crc32(ids.tobytes()),), "ids_crc32 long")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC files that store a payload once, and read them back."""
+    path = work_dir(spark, "llm", "archives", fresh=True)
+    warc.write_archives(table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path, payload=False).drop("url")
