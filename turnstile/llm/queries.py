@@ -8,8 +8,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import byte_bpe, decontamination, embedding_dedup, license_scan, simhash, token_files, warc
+from turnstile.llm import byte_bpe, decontamination, embedding_dedup, language_crf, license_scan, simhash, token_files, toxicity, warc
 from turnstile.llm.common import table
+from turnstile.llm.samples import in_fold
 from turnstile.session import work_dir
 
 
@@ -33,6 +34,22 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a network that never saw the labels of a fifth of them."""
+    docs, held_out = table(spark, folder, "documents").select("doc_id", "text"), in_fold("doc_id", 5, 0)
+    network = toxicity.learn(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.with_toxicity(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw a third of them."""
+    docs, held_out = table(spark, folder, "documents"), in_fold("doc_id", 3, 1)
+    model = language_crf.learn(docs.where(~held_out))
+    return language_crf.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
