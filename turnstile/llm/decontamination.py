@@ -18,6 +18,9 @@ from turnstile.llm.common import saved
 NAME, NUMBER, UNIT = "", "", ""
 SLOT = f"[{NAME}{NUMBER}{UNIT}]"
 
+#: Windows of a benchmark that are sent to every task, some 50 MB; a larger benchmark is joined by shuffling.
+MOST_BROADCAST = 1_000_000
+
 #: Units of measure that may follow a number.
 UNITS = ("km m cm mm mi ft kg g mg lb lbs oz l ml kmh mph h hr hrs min s sec ms hour hours minute minutes second seconds "
          "day days week weeks month months year years mile miles meter meters metre metres gram grams kilogram kilograms "
@@ -70,21 +73,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     items = items.select("item", "template", _words(F.col("marked")).alias("item_words"), F.posexplode(_windows(F.col("template"), window)).alias("item_at", "hash"))
     slots = F.size(F.filter(F.slice("template", F.col("item_at") + 1, F.lit(window)), lambda w: w.rlike(f"^{SLOT}")))
     items = items.where((slots <= window // 2) & ((F.col("item_at") > 0) | (F.size("template") == window)))
-    items = saved(items.groupBy("item", "hash", "item_words").agg(F.min("item_at").alias("item_at")), "benchmark-windows")
-    totals = items.groupBy("item").agg(F.count(F.lit(1)).alias("total"), F.first("item_words").alias("item_words"))
+    items = saved(items.groupBy("item", "hash").agg(F.min("item_at").alias("item_at"), F.first("item_words").alias("item_words")), "benchmark-windows")
+    totals = items.groupBy("item").agg(F.count(F.lit(1)).alias("total"))
+    words = items.groupBy("item").agg(F.first("item_words").alias("item_words"))
+    sought = items.select("item", "hash", "item_at")
+    if sought.count() <= MOST_BROADCAST:
+        sought = F.broadcast(sought)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     windows = _with_templates(texts, "text", "doc").select("doc", F.posexplode(_windows(F.col("template"), window)).alias("at", "hash"))
-    hits = windows.join(items.select("item", "hash", "item_at"), "hash")
+    hits = windows.join(sought, "hash")
     # Windows found at one distance between text and item belong to one passage.
     hits = hits.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("hash").alias("hashes"))
     hits = hits.groupBy("doc", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("n_windows"),
         F.max_by("shift", F.struct(F.size("hashes"), -F.col("shift"))).alias("shift"))
     hits = hits.join(totals, "item").withColumn("share", F.col("n_windows") / F.col("total")).where(F.col("share") >= share)
-    hits = saved(hits, "benchmark-hits")
+    hits = saved(hits.drop("total"), "benchmark-hits")
 
-    found = texts.join(hits, "doc").withColumn("doc_words", _words(_marked(F.coalesce("text", F.lit("")))))
+    found = texts.join(hits, "doc").join(words, "item").withColumn("doc_words", _words(_marked(F.coalesce("text", F.lit("")))))
     # The passage may begin before the text does, or end after it.
     skipped, begun = F.greatest(-F.col("shift"), F.lit(0)), F.greatest("shift", F.lit(0))
     pairs = F.zip_with(F.slice("item_words", skipped + 1, F.size("item_words")), F.slice("doc_words", begun + 1, F.size("item_words")),
