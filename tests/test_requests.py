@@ -61,9 +61,10 @@ def test_redelivery_counts_once_with_earliest_arrival(spark):
 
 
 def test_harmonize_renamed_flag(spark):
-    recs = [variant(), variant(augementation_salaire_precedente=..., augmentation_salaire_precedente=9.5)]
+    named = dict(heure_supplementaires=..., heures_supplementaires="Oui")
+    recs = [variant(**named), variant(**named, augementation_salaire_precedente=..., augmentation_salaire_precedente=9.5), variant()]
     out = {r["position"]: r for r in rq.harmonize_columns(log(spark, recs)).collect()}
-    assert out[0]["renamed"] is False and out[1]["renamed"] is True
+    assert [out[k]["renamed"] for k in range(3)] == [False, True, True]
     assert out[1]["augementation_salaire_precedente"] == "9.5"
 
 

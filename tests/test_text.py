@@ -58,3 +58,10 @@ def test_clean_text_keeps_case_and_unicode(spark):
     nfd = "Marié(e)"
     vals = ["  Ventes ", "NA", "", "\tR&D", nfd, None]
     assert one(spark, vals, tx.clean_text) == ["Ventes", None, None, "R&D", nfd, None]
+
+
+def test_long_keys_keep_every_digit(spark):
+    from turnstile.functions.text import derive_key
+
+    rows = spark.createDataFrame([("E_9007199254740993",), (" 12 ",), ("12.0",), ("99999999999999999999",)], "k string")
+    assert [r[0] for r in rows.select(derive_key("k")).collect()] == [9007199254740993, 12, 12, None]

@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     from turnstile.session import build_session, prepare
 
     active = SparkSession.getActiveSession()
-    spark = prepare(active) if active else build_session(args.master or "local[*]")
+    spark = prepare(active) if active else build_session(args.master)
     fn = getattr(jobs, args.job, None) or getattr(training, args.job)
     df = fn(spark, args.data_dir)
     if args.out:

@@ -64,7 +64,9 @@ def derive_key(c: str | Column) -> Column:
     'EMP-12', 'E_12x' and 'abc' give NULL.
     """
     s = F.replace(col_of(c).cast("string"), F.lit("E_"), F.lit(""))
-    return whole_number(parse_decimal(s))
+    digits = strip_ws(s)
+    # Straight to long: a double would change ids above 2^53.
+    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long")).otherwise(whole_number(parse_decimal(s)))
 
 
 def parse_percent(c: str | Column, unit: str = "points") -> Column:

@@ -49,7 +49,9 @@ def with_row_index(df: DataFrame, order: list[Column | str], index_col: str = "r
 
 def row_hash(cols: list[str], seed: int) -> Column:
     """Seeded 64-bit hash of a row's values, the same on any partitioning."""
-    return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in cols])
+    values = [F.col(f"`{c}`") for c in cols]
+    # The hash passes over nulls, so their places are hashed too.
+    return F.xxhash64(F.lit(seed), *values, *(v.isNull() for v in values))
 
 
 def with_running_sums(df: DataFrame, order: list[Column | str], value_cols: list[str],

@@ -554,7 +554,6 @@ def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     model = _model(spark, data_dir)
     existing = {n: read_table(spark, data_dir, n) for n in serving.AUDIT_TABLES}
-    serving.check_audit_ids(existing)
     out = work_dir(spark, "request_scoring", fresh=True)
     serving.run_scoring(spark, _log(spark, data_dir), model, _store(spark, data_dir), out)
     return spark.read.parquet(f"{out}/predictions").select(*schemas.PREDICTION_COLUMNS)
@@ -565,7 +564,6 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     model = _model(spark, data_dir)
     existing = {n: read_table(spark, data_dir, n) for n in serving.AUDIT_TABLES}
-    serving.check_audit_ids(existing)
     out = work_dir(spark, "audit", fresh=True)
     result = serving.score_log(_log(spark, data_dir), model, f"{out}/validated")
     rows = serving.audit_rows(result.scored, model.version).checkpoint()

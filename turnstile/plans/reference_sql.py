@@ -815,8 +815,8 @@ READ_REQUESTS_SQL = (
 
 
 def _renamed(f: str) -> str:
-    first, *others = _SPELLINGS[f]
-    return (f"(is_obj AND NOT json_exists(record, {_path(first)}) AND ("
+    others = [s for s in _SPELLINGS[f] if s != f]
+    return (f"(is_obj AND NOT json_exists(record, {_path(f)}) AND ("
             + " OR ".join(f"json_exists(record, {_path(o)})" for o in others) + "))")
 
 

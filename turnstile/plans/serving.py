@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,15 +102,6 @@ def audit_rows(scored: DataFrame, model_version: str) -> DataFrame:
     )
 
 
-def check_audit_ids(existing: dict[str, DataFrame]) -> None:
-    """Refuse to append when an earlier id already reaches the new-id range."""
-    keys = {"model_inputs": "input_id", "model_outputs": "output_id", "prediction_traces": "trace_id"}
-    for name, df in existing.items():
-        top = df.agg(F.max(keys[name])).collect()[0][0]
-        if top is not None and top >= audit.AUDIT_ID_BASE:
-            raise ValueError(f"{name} already holds ids in the range reserved for new audit rows")
-
-
 def write_audit(rows: DataFrame, out_dir: str, tag: str, stamp: Column, request_metadata: Column | None = None) -> None:
     """Append inputs, outputs and traces under partition ``ingest=tag``.
 
@@ -134,24 +126,36 @@ def write_audit(rows: DataFrame, out_dir: str, tag: str, stamp: Column, request_
 
 
 def read_audit_table(spark: SparkSession, legacy: DataFrame, appended_dir: str) -> DataFrame:
-    """Earlier rows plus every appended partition."""
+    """Earlier rows plus every appended partition; an appended row replaces an earlier one of its id."""
     try:
-        new = spark.read.parquet(appended_dir).drop("ingest")
-    except Exception:  # nothing appended yet
+        new = spark.read.parquet(appended_dir).drop("ingest").select(legacy.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return legacy
-    return legacy.unionByName(new.select(legacy.columns))
+    key = legacy.columns[0]
+    return legacy.join(new.select(key), key, "left_anti").unionByName(new)
+
+
+def log_tag(log: DataFrame) -> str:
+    """A name for a request log by what it holds: a replay gets the same one, another log its own."""
+    found = log.select("batch_id", "position").distinct().agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("batch_id", "position").cast("decimal(38,0)"))).first()
+    return f"log-{found[0]}-{found[1] or 0}"
 
 
 def run_scoring(spark: SparkSession, log: DataFrame, model: LogisticModel, store: DataFrame,
-                out_dir: str, tag: str = "batch", threshold: float = 0.5, stamp: Column | None = None,
+                out_dir: str, tag: str | None = None, threshold: float = 0.5, stamp: Column | None = None,
                 deduped: bool = False, store_version: str | None = None) -> str:
     """Score a request log and write every result under ``out_dir``.
 
     Writes rejects, predictions, the new store version and the audit rows, each
-    partitioned by ``tag`` so that re-running the same tag is idempotent. The
+    partitioned by ``tag`` so that re-running the same tag is idempotent. By
+    default the tag follows from the log, so that two logs both keep their rows. The
     store version read is never overwritten. Returns the new store path.
     """
     stamp = stamp if stamp is not None else F.current_timestamp()
+    tag = tag or log_tag(log)
     result = score_log(log, model, f"{out_dir}/validated", threshold, deduped=deduped, tag=tag)
     scored = result.scored.persist()
     try:

@@ -175,6 +175,7 @@ def read_splits(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 def split_tables(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Write the stratified split partitioned by split and read train and test back."""
     df = _split(training(spark, data_dir), seed=seed)
+    df = df.withColumn("frequence_deplacement", F.col("frequence_deplacement").cast("string"))
     path = work_dir(spark, "splits", fresh=True)
     write_splits(df, path)
     return read_splits(spark, path, df.columns)

@@ -84,10 +84,10 @@ def read_requests(log: DataFrame) -> DataFrame:
 
 
 def harmonize_columns(log: DataFrame) -> DataFrame:
-    """Canonical overtime, raise and manager-years fields, and whether a variant spelling was used."""
+    """Canonical overtime, raise and manager-years fields, and whether one was only found under another name."""
     parsed = parse_records(dedupe_deliveries(log))
     renamed = None
     for f in schemas.FIELD_SPELLINGS:
-        term = F.coalesce(F.col(f + "__i") > 0, F.lit(False))
+        term = F.coalesce(F.col(f + "__i").isNotNull() & ~F.map_contains_key("__m", F.lit(f)), F.lit(False))
         renamed = term if renamed is None else renamed | term
     return parsed.select("batch_id", "position", *schemas.FIELD_SPELLINGS.keys(), renamed.alias("renamed"))
