@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.common import saved
 
 # Private-use characters mark the slots; ordinary texts hold none.
-NAME, NUMBER, UNIT = "", "", ""
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 SLOT = f"[{NAME}{NUMBER}{UNIT}]"
 
 #: Windows of a benchmark that are sent to every task, some 50 MB; a larger benchmark is joined by shuffling.
