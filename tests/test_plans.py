@@ -41,5 +41,5 @@ def test_history_filter_reaches_scan(spark, small_dir):
 def test_merge_shuffles_only_on_keys_and_distinct(spark, small_dir):
     df = jobs.merge_extracts(spark, small_dir)
     plan = df._jdf.queryExecution().sparkPlan().toString()
-    # two key joins (both sides each) and the final distinct
+    # two key joins; repeats go before them
     assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin") == 2

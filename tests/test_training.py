@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from turnstile.operators.logistic import LinearFit, fit_logistic, probabilities
 from turnstile.operators.smote import smote
 from turnstile.operators.training import (
+    assemble,
     fit_preprocessor,
     scale_stats,
     stratified_folds,
@@ -185,7 +186,7 @@ def test_blocked_neighbours_recall_against_brute_force(spark):
     df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "uid long, features array<double>")
     k = 5
     found = {}
-    for r in _blocked_neighbours(df, k, block_size=32, seed=42, dim=5, projections=3).collect():
+    for r in _blocked_neighbours(df, k, block_size=32, seed=42, dim=5, n=len(pts), projections=3).collect():
         found.setdefault(r["uid"], set()).add(r["ruid"])
     hits = 0
     for i, p in enumerate(pts):
@@ -196,3 +197,57 @@ def test_blocked_neighbours_recall_against_brute_force(spark):
         assert len(found.get(i, set())) == k
     # bounded blocks of 32 out of 240 rows still recover most true neighbours
     assert hits / (k * len(pts)) >= 0.6
+
+
+@pytest.fixture(scope="module")
+def employees(spark):
+    """Made-up employees, 30 of whom left, with incomes whose sums depend on the order of adding."""
+    from turnstile import schemas
+
+    numbers = [((F.col("id") * (31 + i)) % (7 + i) / 3.0 + F.rand(i)).alias(c) for i, c in enumerate(schemas.NUMERIC_INPUTS)]
+    words = [F.concat(F.lit("w"), F.col("id") % 3).alias(c) for c in schemas.CATEGORICALS]
+    rows = spark.range(0, 120, numPartitions=1).select(
+        F.col("id").alias("id_employee"), *numbers, *words, (F.col("id") % 4 == 0).cast("int").alias(schemas.LABEL))
+    return rows.checkpoint()
+
+
+@pytest.mark.parametrize("method", ["exact", "blocked"])
+def test_oversampling_ignores_partitioning(employees, method):
+    def vectors(partitions):
+        rows = employees.repartition(partitions, "id_employee")
+        out = smote(assemble(rows, fit_preprocessor(rows)), k=3, method=method, block_size=8)
+        return sorted(tuple(round(x, 8) for x in r["features"]) for r in out.where("synthetic").collect())
+
+    first = vectors(3)
+    assert len(first) == 60
+    assert first == vectors(7)
+
+
+def test_blocks_hold_equal_shares(spark):
+    # 9 rows in blocks of 4: a last block of one row would have no neighbours
+    rows = [(i, 1, [float(i)]) for i in range(9)] + [(100 + i, 0, [0.0]) for i in range(27)]
+    df = spark.createDataFrame(rows, "id_employee long, label int, features array<double>")
+    assert smote(df, k=2, method="blocked", block_size=4, projections=1).where("label = 1").count() == 27
+
+
+def test_search_reports_and_refits_the_best(spark, employees, monkeypatch):
+    from turnstile.plans import training as plans
+
+    monkeypatch.setattr(plans, "training", lambda spark, folder: employees)
+    found = plans.random_search(spark, "", n_iter=2, folds=2).collect()
+    best = [r for r in found if r["best"]]
+    assert len(found) == 2 and len(best) == 1
+    assert best[0]["mean_recall"] == max(r["mean_recall"] for r in found)
+    assert all(0 <= r["mean_train_recall"] <= 1 for r in found)
+    weights = spark.read.parquet(best[0]["model_path"])
+    assert weights.where("feature = 'intercept'").count() == 1
+    assert [r["model_path"] for r in found if not r["best"]] == [None]
+
+
+def test_holdout_cells_cover_the_test_split(spark, employees, monkeypatch):
+    from turnstile.plans import training as plans
+
+    monkeypatch.setattr(plans, "training", lambda spark, folder: employees)
+    for r in plans.holdout_evaluation(spark, "").collect():
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == 30
+        assert r["flagged"] == r["fp"] + r["tp"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +38,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return joined.select(key.alias(KEY), *rest)
 
 
-def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False) -> DataFrame:
+def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False, dedupe: bool = False) -> DataFrame:
     """Equi-join on the employee key, left to right, where NULL keys never match.
 
     For outer joins the NULL-key rows of every input are set aside before the
@@ -62,9 +64,9 @@ def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False) -
     out = keyed[0]
     for p in keyed[1:]:
         out = out.join(p, KEY, "full")
-    for p in parts:
-        out = out.unionByName(_pad(p.filter(F.col(KEY).isNull()), out.schema))
-    return out
+    keyless = [_pad(p.filter(F.col(KEY).isNull()), out.schema) for p in parts]
+    keyless = reduce(DataFrame.unionByName, keyless)
+    return out.unionByName(keyless.distinct() if dedupe else keyless)
 
 
 def clean_all(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame,
@@ -83,18 +85,19 @@ def merge_extracts(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame
 
     ``how='full'`` keeps every employee seen in any extract (columns of a
     missing side are NULL); ``how='inner'`` keeps only employees present in
-    all three. Repeated keys pair every matching row. The children answer is
-    then encoded and exact repeat rows are kept once.
+    all three. Repeated keys pair every matching row. Exact repeats are kept
+    once; they go before the joins, which would multiply them.
 
     ``match_null_keys`` pairs rows whose keys are both NULL (off by default:
     it joins unrelated people). ``strict`` fails on an unmapped gender or
     overtime answer instead of leaving it NULL.
     """
     e, s, v = clean_all(eval_df, sirh_df, sondage_df, strict)
-    joined = _join_all([e, s, v], how, match_null_keys)
-    out = joined.withColumn("ayant_enfants", tx.encode_children(F.col("ayant_enfants")))
-    out = out.select(MERGED_COLUMNS)
-    return out.distinct() if dedupe else out
+    parts = [e, s, v.withColumn("ayant_enfants", tx.encode_children(F.col("ayant_enfants")))]
+    if dedupe:
+        parts = [p.distinct() for p in parts]
+    # Distinct rows of a key join to distinct rows; only rows joined to nothing for want of a key may be equal.
+    return _join_all(parts, how, match_null_keys, dedupe).select(MERGED_COLUMNS)
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from turnstile.plans import serving
 from turnstile.session import prepare, work_dir
 from turnstile.sources import requests as rq
 from turnstile.sources.models import LogisticModel, expected_columns, load_model_table, save_model_table
-from turnstile.sources.tables import extract_profile, persist_extracts, read_extracts, read_table
+from turnstile.sources.tables import extract_profile, path_exists, persist_extracts, read_extracts, read_table
 
 MODEL_VERSION = "lr-2025.11"
 
@@ -520,10 +520,7 @@ def _store_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_store_load(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Load the merged extracts into an empty store; write nothing if it already holds rows."""
     target = store_path or work_dir(spark, "employee_store", fresh=True)
-    try:
-        empty = spark.read.parquet(target).limit(1).count() == 0
-    except Exception:  # no table yet counts as empty
-        empty = True
+    empty = not path_exists(spark, target) or spark.read.parquet(target).isEmpty()
     rows = store_ops.initial_load(_store_candidates(spark, data_dir), empty, _now())
     if not empty:
         return rows

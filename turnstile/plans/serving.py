@@ -16,7 +16,7 @@ from turnstile.operators.validation import enforce_schema, validate_records
 from turnstile.sources.models import LogisticModel
 from turnstile.sources.requests import dedupe_deliveries, parse_records
 
-LEAD = ["batch_id", "position", "received_at", "source", "features"]
+LEAD = ["batch_id", "position", "received_at", "source", "client", "features"]
 AUDIT_TABLES = ("model_inputs", "model_outputs", "prediction_traces")
 
 
@@ -41,8 +41,9 @@ def parse_and_validate(log: DataFrame, deduped: bool = False) -> DataFrame:
     """Records with their field texts, JSON types, payload, ``errors`` and ``valid``."""
     base = log if deduped else dedupe_deliveries(log)
     parsed = validate_records(parse_records(base))
+    client = F.col("client") if "client" in log.columns else F.lit(None).cast("string").alias("client")
     return parsed.select(
-        "batch_id", "position", "received_at", "source", "record", *STAGED_TEXT,
+        "batch_id", "position", "received_at", "source", client, "record", *STAGED_TEXT,
         audit.validated_payload().alias("features"), "errors", "valid",
     )
 
@@ -99,10 +100,11 @@ def audit_rows(scored: DataFrame, model_version: str) -> DataFrame:
         "log_odds",
         F.lit(model_version).alias("model_version"),
         F.col("source").alias("prediction_source"),
+        F.when(F.col("client").isNotNull(), F.to_json(F.struct("client"))).alias("request_metadata"),
     )
 
 
-def write_audit(rows: DataFrame, out_dir: str, tag: str, stamp: Column, request_metadata: Column | None = None) -> None:
+def write_audit(rows: DataFrame, out_dir: str, tag: str, stamp: Column) -> None:
     """Append inputs, outputs and traces under partition ``ingest=tag``.
 
     Re-running with the same tag replaces that partition only (dynamic
@@ -110,7 +112,6 @@ def write_audit(rows: DataFrame, out_dir: str, tag: str, stamp: Column, request_
     are written last: a trace implies its input and output exist.
     """
     ts = stamp.cast("timestamp")
-    meta = request_metadata if request_metadata is not None else F.lit(None).cast("string")
     tagged = rows.withColumn("ingest", F.lit(tag))
     tagged.select("input_id", "id_employee", ts.alias("prediction_timestamp"), "features", "ingest").write.mode(
         "overwrite"
@@ -121,7 +122,7 @@ def write_audit(rows: DataFrame, out_dir: str, tag: str, stamp: Column, request_
     ).write.mode("overwrite").partitionBy("ingest").parquet(f"{out_dir}/model_outputs")
     tagged.select(
         "trace_id", "input_id", "output_id", "model_version", "prediction_source",
-        meta.alias("request_metadata"), ts.alias("created_at"), "ingest",
+        "request_metadata", ts.alias("created_at"), "ingest",
     ).write.mode("overwrite").partitionBy("ingest").parquet(f"{out_dir}/prediction_traces")
 
 

@@ -108,26 +108,35 @@ def fit_logistic(spark: SparkSession, data_dir: str, C: float = BEST_C, l1_ratio
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 5, seed: int = 42) -> DataFrame:
-    """One row per candidate with its mean validation scores; ``best`` marks the winner."""
-    train = _split(training(spark, data_dir), seed=seed).filter(F.col("split") == "train").drop("split")
+    """One row per candidate with its mean validation and training scores; ``best`` marks the winner.
+
+    The winner is fitted again on all training rows and saved in the stored-model
+    layout at the path in ``model_path``, which is null for the others.
+    """
+    checkpoint_root(spark)
+    train = _split(training(spark, data_dir), seed=seed).filter(F.col("split") == "train").drop("split").checkpoint()
     cands, best = _search(train, n_iter=n_iter, folds=folds, seed=seed)
+    model_path = work_dir(spark, "searched-models", fresh=True)
+    save_model_table(_coefficients(spark, *refit(train, best, seed=seed), "searched"), model_path)
+    scores = [f"{part}_{key}" for part in ("mean", "mean_train") for key in ("recall", "precision", "average_precision")]
     rows = [
-        (
-            i, c.C, c.l1_ratio, c.class_weight or "none", c.k,
-            c.scores["mean_recall"], c.scores["mean_precision"], c.scores["mean_average_precision"],
-            c is best,
-        )
+        (i, c.C, c.l1_ratio, c.class_weight or "none", c.k, *(c.scores[s] for s in scores), c is best, model_path if c is best else None)
         for i, c in enumerate(cands)
     ]
     return spark.createDataFrame(
         rows,
-        "candidate int, C double, l1_ratio double, class_weight string, k int, mean_recall double, "
-        "mean_precision double, mean_average_precision double, best boolean",
+        "candidate int, C double, l1_ratio double, class_weight string, k int, "
+        + "".join(f"{s} double, " for s in scores) + "best boolean, model_path string",
     )
 
 
-def snapshot(spark: SparkSession, table: DataFrame, name: str, out_dir: str, best: dict | None = None) -> DataFrame:
-    """Write a UTC-stamped copy of ``table`` and a one-row manifest next to it."""
+def snapshot(spark: SparkSession, table: DataFrame, name: str, out_dir: str, best: dict | None = None,
+             model_path: str | None = None) -> DataFrame:
+    """Write a UTC-stamped copy of ``table`` and a one-row manifest next to it.
+
+    The written manifest also names the parameters and the path of the model
+    trained on the table, if there is one.
+    """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     snapshot_id = f"{stamp}_{name}"
     path = f"{out_dir}/{snapshot_id}"
@@ -148,9 +157,10 @@ def snapshot(spark: SparkSession, table: DataFrame, name: str, out_dir: str, bes
         schema_map.alias("schema"),
         F.sha2(F.concat_ws(":", F.coalesce(F.col("h"), F.lit(0)).cast("string"), F.col("row_count").cast("string")), 256).alias("content_hash"),
         F.lit(json.dumps(best or {})).alias("best_params"),
+        F.lit(model_path).cast("string").alias("model_path"),
     )
     manifest.coalesce(1).write.json(f"{path}/manifest")
-    return spark.read.schema(manifest.schema).json(f"{path}/manifest").drop("best_params")
+    return spark.read.schema(manifest.schema).json(f"{path}/manifest").drop("best_params", "model_path")
 
 
 def snapshot_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +213,7 @@ def train_attrition_model(spark: SparkSession, data_dir: str, n_iter: int = 20,
     coef = _coefficients(spark, pre, lf, version)
     save_model_table(coef, f"{out}/model")
     snapshot(spark, train, "attrition_train", f"{out}/snapshots",
-             {"C": best.C, "l1_ratio": best.l1_ratio, "class_weight": best.class_weight, "k": best.k})
+             {"C": best.C, "l1_ratio": best.l1_ratio, "class_weight": best.class_weight, "k": best.k}, f"{out}/model")
     table.unpersist()
     return spark.read.parquet(f"{out}/model").select([f.name for f in COEFFICIENT_SCHEMA.fields])
 

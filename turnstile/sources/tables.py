@@ -22,7 +22,8 @@ class IncompleteExtractsError(ValueError):
     """Raised when an extract is missing or lacks its key column."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at a path of any file system Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,7 +57,7 @@ def read_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     problems, frames = [], {}
     for name, key in schemas.EXTRACT_KEYS.items():
         path = paths.get(name)
-        if path is None or not _exists(spark, path):
+        if path is None or not path_exists(spark, path):
             problems.append(f"{name}: missing")
             continue
         df = read_extract(spark, path, name, fmt)
