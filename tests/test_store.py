@@ -112,3 +112,14 @@ def test_audit_payload_types(spark):
     assert payload["age"] == 35 and payload["revenu_mensuel"] == 6000.0 and payload["ayant_enfants"] == "Oui"
     assert payload["heure_supplementaires"] == "Non" and "commentaire" not in payload and "id_employee" not in payload
     assert payload["eval_number"] is None and len(payload) == 32
+
+
+def test_traces_name_the_client(spark):
+    from turnstile.plans.serving import audit_rows
+
+    scored = spark.createDataFrame(
+        [(1, 7, "{}", 0.5, "High", "Leave", 0.0, "api", "desk \"2\""), (2, 8, "{}", 0.5, "High", "Leave", 0.0, "api", None)],
+        "trace_id long, id_employee long, features string, probability double, risk_category string, prediction string, "
+        "log_odds double, source string, client string")
+    found = {r["trace_id"]: r["request_metadata"] for r in audit_rows(scored, "m").collect()}
+    assert found == {1: '{"client":"desk \\"2\\""}', 2: None}
