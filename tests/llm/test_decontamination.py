@@ -10,9 +10,9 @@ ITEMS = [
 ]
 
 
-def found(spark, texts, **options):
+def found(spark, texts, items=ITEMS, **options):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
-    bench = spark.createDataFrame(ITEMS, "item_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
     rows = benchmark_matches(docs, bench, **options).collect()
     clean = {r.doc_id for r in without_benchmark(docs, bench, **options).collect()}
     assert clean == set(range(len(texts))) - {r.doc_id for r in rows}
@@ -31,6 +31,16 @@ def test_copies_and_changed_values_are_found_but_inconsistent_ones_are_not(spark
     assert found(spark, texts) == {(0, 1): False, (1, 1): True, (3, 2): False, (8, 2): False}
 
 
+def test_any_consistent_passage_counts_and_only_where_it_agrees(spark):
+    inconsistent = "A train leaves Bonn at 7 and drives 95 miles before it meets Omar, who left Kiel at 8."
+    texts = [
+        f"{inconsistent} {ITEMS[0][1]}",
+        f"{ITEMS[0][1]} {inconsistent}",
+        f"{inconsistent} {inconsistent}",
+    ]
+    assert found(spark, texts) == {(0, 1): False, (1, 1): False}
+
+
 def test_repeated_ids_and_passages_give_one_row(spark):
     docs = spark.createDataFrame([(1, ITEMS[1][1] * 3), (1, ITEMS[1][1]), (None, ITEMS[1][1])], "doc_id long, text string")
     bench = spark.createDataFrame(ITEMS, "item_id long, text string")
