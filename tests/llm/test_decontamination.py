@@ -28,7 +28,7 @@ def test_copies_and_changed_values_are_found_but_inconsistent_ones_are_not(spark
         "A train leaves in summer and the open sea is far from the old valley of seven rivers.",
         None, "", "Too short", "x " * 50000 + ITEMS[1][1],
     ]
-    assert found(spark, texts) == {(0, 1): False, (1, 1): True, (3, 2): False, (8, 2): False}
+    assert found(spark, texts) == {(0, 1): False, (1, 1): True, (3, 2): False, (7, 3): False, (8, 2): False}
 
 
 def test_any_consistent_passage_counts_and_only_where_it_agrees(spark):
@@ -41,6 +41,14 @@ def test_any_consistent_passage_counts_and_only_where_it_agrees(spark):
     assert found(spark, texts) == {(0, 1): False, (1, 1): False}
 
 
+def test_items_of_mostly_slots_and_short_ones_are_found_by_their_words(spark):
+    items = [(1, "Compute 12 + 7 * 3 - 5"), (2, "Anna, Omar, Lena, Paul, Maria, Ivan"), (3, "Who wrote Faust?"), (4, "3 5 7 9 11 13 15 17"),
+             (5, "Solve 3 + 4 = x now"), (6, "?")]
+    texts = ["Now please Compute 12 + 7 * 3 - 5 and write it down", "They are Anna, Omar, Lena, Paul, Maria, Ivan.", "Tell me: who wrote Faust?",
+             "3 5 7 9 11 13 15 17", "Compute 11 + 8 * 2 - 6", "3 5 8 10 12 14 16 18", "please Solve 3 + 4 = x now", "who wrote it?"]
+    assert found(spark, texts, items) == {(0, 1): False, (1, 2): False, (2, 3): False, (3, 4): False, (6, 5): False}
+
+
 def test_repeated_ids_and_passages_give_one_row(spark):
     docs = spark.createDataFrame([(1, ITEMS[1][1] * 3), (1, ITEMS[1][1]), (None, ITEMS[1][1])], "doc_id long, text string")
     bench = spark.createDataFrame(ITEMS, "item_id long, text string")

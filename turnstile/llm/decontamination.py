@@ -2,7 +2,8 @@
 
 Numbers, units and names within a sentence become typed placeholders; what is
 left is a template. Windows of template words are hashed and joined with those
-of the benchmark; windows that are mostly slots are left out. Each passage that shares windows with an item is laid
+of the benchmark; windows that are mostly slots say too little and are joined
+on their actual words. Each passage that shares windows with an item is laid
 beside it word by word, and where they agree the values in its slots are
 compared: one value of the item must always have become the same value in the
 passage. All of it is built from Spark's own functions.
@@ -146,8 +147,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     whose slots were filled consistently. A passage agrees with the item in at
     least ``window`` words in a row. Returns the two ids, ``n_windows`` found,
     the ``share`` of words found, ``n_slots`` and ``changed`` (whether any slot
-    holds another value). Items of mostly slots, such as sums and lists of
-    names, and items of fewer than ``window`` words match nothing. Null and
+    holds another value). Runs of mostly slots, such as sums and lists of names,
+    and items of fewer than ``window`` words are found by their actual words
+    only, so an item of one common word is found wherever that word stands. Null and
     empty texts and rows with null ids match nothing; rows that repeat an id
     count as one document or item. Other columns are ignored.
     """
@@ -156,13 +158,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     # Whether an item's first word counts as a name depends on what stands before it.
     named = items.withColumn("marked", F.regexp_replace("marked", rf"^ (?!{SLOT})", f" {NAME}"))
     both = _with_templates(items, "key").unionByName(_with_templates(named, "key").where(F.size("words") == window))
+    whole = both.where(F.size("words") < window).select("key", F.lit(0).alias("item_at"), F.xxhash64("words").alias("hash"), F.lit(False).alias("open"))
     cut = both.select("key", "template", F.posexplode(_windows(F.col("template"), F.col("words"), window)).alias("item_at", "hash"))
     cut = cut.where((F.col("item_at") > 0) | (F.size("template") == window))
-    cut = cut.select("key", "item_at", "hash", (~_mostly_slots(F.slice("template", F.col("item_at") + 1, F.lit(window)), window)).alias("open")).where("open")
-    sought = saved(cut.groupBy("key", "hash").agg(F.min("item_at").alias("item_at"), F.max("open").alias("open")), "benchmark-windows")
+    cut = cut.select("key", "item_at", "hash", (~_mostly_slots(F.slice("template", F.col("item_at") + 1, F.lit(window)), window)).alias("open"))
+    sought = saved(cut.unionByName(whole).groupBy("key", "hash").agg(F.min("item_at").alias("item_at"), F.max("open").alias("open")), "benchmark-windows")
     n_open = F.sum(F.col("open").cast("int"))
     least = sought.groupBy("key").agg(F.greatest(F.lit(1), F.ceil(n_open * share)).alias("least"))
     places = saved(_with_templates(items, "item", "key", "marked").select("item", "key", F.size("words").alias("item_size"), _places(window).alias("places")), "benchmark-words")
+    lengths = sorted(r[0] for r in places.where(F.col("item_size") < window).select("item_size").distinct().collect())
     sought = sought.select("key", "hash", "item_at")
     if sought.count() <= MOST_BROADCAST:
         sought = F.broadcast(sought)
@@ -170,6 +174,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     templates = _with_templates(texts.select("doc", _marked(F.coalesce("text", F.lit(""))).alias("marked")), "doc")
     windows = templates.select("doc", F.posexplode(_windows(F.col("template"), F.col("words"), window)).alias("at", "hash"))
+    for n in lengths:
+        windows = windows.unionByName(templates.select("doc", F.posexplode(_hashes(F.col("words"), n)).alias("at", "hash")))
     # Windows found at one distance between text and item belong to one passage.
     hits = windows.join(sought, "hash").groupBy("doc", "key").agg(
         F.size(F.collect_set("hash")).alias("n_windows"), F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
