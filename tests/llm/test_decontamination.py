@@ -37,8 +37,10 @@ def test_any_consistent_passage_counts_and_only_where_it_agrees(spark):
         f"{inconsistent} {ITEMS[0][1]}",
         f"{ITEMS[0][1]} {inconsistent}",
         f"{inconsistent} {inconsistent}",
+        "A train leaves Lyon at 9 and drives 120 km before it slowly meets Anna, who left Lyon at 10.",
+        "A train leaves Lyon at 9 and drives 120 km before it meets Anna, who left. In Kiel at 11 Omar met Lena.",
     ]
-    assert found(spark, texts) == {(0, 1): False, (1, 1): False}
+    assert found(spark, texts) == {(0, 1): False, (1, 1): False, (3, 1): False, (4, 1): False}
 
 
 def test_items_of_mostly_slots_and_short_ones_are_found_by_their_words(spark):
@@ -49,6 +51,17 @@ def test_items_of_mostly_slots_and_short_ones_are_found_by_their_words(spark):
     assert found(spark, texts, items) == {(0, 1): False, (1, 2): False, (2, 3): False, (3, 4): False, (6, 5): False}
 
 
+def test_a_changed_word_and_a_long_excerpt_are_found(spark):
+    long = " ".join(f"{a}{b}" for a in "bcdfghklmnprst" for b in ("ana", "elo", "iru", "omi", "ute", "ysa", "avo", "eki", "ina", "olu", "uba", "yde", "aro", "esi"))
+    items = [*ITEMS, (5, long)]
+    words = ITEMS[1][1].split()
+    texts = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(len(words))]
+    texts += [" ".join([*words[:8], "added", *words[8:]]), "Before it. " + " ".join(long.split()[50:150]) + " and after", " ".join(long.split()[50:60]),
+              " ".join(words[:8]) + " and nothing else of it"]
+    n = len(words)
+    assert found(spark, texts, items) == {(i, 2): False for i in range(n + 1)} | {(n + 1, 5): False}
+
+
 def test_repeated_ids_and_passages_give_one_row(spark):
     docs = spark.createDataFrame([(1, ITEMS[1][1] * 3), (1, ITEMS[1][1]), (None, ITEMS[1][1])], "doc_id long, text string")
     bench = spark.createDataFrame(ITEMS, "item_id long, text string")

@@ -138,18 +138,20 @@ def _joined(passages: Column) -> Column:
     return F.aggregate(F.slice(passages, F.lit(2), F.size(passages)), first, add)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8, excerpt: int = 13,
                       id_col: str = "doc_id", text: str = "text",
                       item_col: str = "item_id", item_text: str = "text") -> DataFrame:
     """Benchmark items found in documents, one row per document and item.
 
     An item is found where at least ``share`` of its words stand in passages
-    whose slots were filled consistently. A passage agrees with the item in at
+    whose slots were filled consistently, or where ``excerpt`` of its words
+    stand literally in one unbroken run. A passage agrees with the item in at
     least ``window`` words in a row. Returns the two ids, ``n_windows`` found,
     the ``share`` of words found, ``n_slots`` and ``changed`` (whether any slot
     holds another value). Runs of mostly slots, such as sums and lists of names,
     and items of fewer than ``window`` words are found by their actual words
-    only, so an item of one common word is found wherever that word stands. Null and
+    only, so an item of one common word is found wherever that word stands. An
+    item with a changed word is found from ``2 * window + 1`` words on. Null and
     empty texts and rows with null ids match nothing; rows that repeat an id
     count as one document or item. Other columns are ignored.
     """
@@ -163,8 +165,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     cut = cut.where((F.col("item_at") > 0) | (F.size("template") == window))
     cut = cut.select("key", "item_at", "hash", (~_mostly_slots(F.slice("template", F.col("item_at") + 1, F.lit(window)), window)).alias("open"))
     sought = saved(cut.unionByName(whole).groupBy("key", "hash").agg(F.min("item_at").alias("item_at"), F.max("open").alias("open")), "benchmark-windows")
+    # A changed word breaks as many windows as a window has words.
     n_open = F.sum(F.col("open").cast("int"))
-    least = sought.groupBy("key").agg(F.greatest(F.lit(1), F.ceil(n_open * share)).alias("least"))
+    least = sought.groupBy("key").agg(F.greatest(F.lit(1), F.least(F.ceil(n_open * share), n_open - window, F.lit(excerpt - window))).alias("least"))
     places = saved(_with_templates(items, "item", "key", "marked").select("item", "key", F.size("words").alias("item_size"), _places(window).alias("places")), "benchmark-words")
     lengths = sorted(r[0] for r in places.where(F.col("item_size") < window).select("item_size").distinct().collect())
     sought = sought.select("key", "hash", "item_at")
@@ -200,7 +203,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     found = found.groupBy("doc", "item", "key").agg(F.max("n_windows").alias("n_windows"), F.max("n_counting").alias("n_counting"),
                                                     F.max("passage.literal").alias("literal"), F.array_sort(F.collect_set("passage")).alias("passages"))
     found = found.select("doc", "item", "n_windows", "n_counting", "literal", _joined(F.col("passages")).alias("all"))
-    found = found.withColumn("share", F.size("all.alike") / F.col("n_counting")).where(F.col("share") >= share)
+    found = found.withColumn("share", F.size("all.alike") / F.col("n_counting")).where((F.col("share") >= share) | (F.col("literal") >= excerpt))
     found = found.groupBy("doc", "item").agg(
         F.max("n_windows").cast("long").alias("n_windows"), F.max("share").alias("share"), F.max(F.size("all.filled")).alias("n_slots"),
         F.min(F.exists("all.filled", lambda p: p["word"] != p["value"])).alias("changed"))
