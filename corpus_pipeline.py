@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.llm import byte_bpe, decontamination, language_crf, simhash, toxicity
 from turnstile.llm.common import saved, table
@@ -31,9 +32,15 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(saved(groups.where("doc_id != component_id").select("doc_id"), "near-copies"), "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own.
+    """
+    rows = saved(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_number").alias("row_key")
+    groups = simhash.near_duplicates(rows.select(key, "text"), id_col="row_key")
+    copies = saved(groups.where("row_key != component_id").select("row_key.row_number"), "near-copies")
+    return rows.join(copies, "row_number", "left_anti").drop("row_number")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
