@@ -3,7 +3,7 @@
 import random
 import re
 
-from turnstile.llm.license_rules import MARKERS, rules
+from turnstile.llm.license_rules import LICENCES, MARKERS, rules
 from turnstile.llm.license_scan import scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -56,5 +56,32 @@ def test_every_rule_needs_its_keyword_and_a_marker():
         assert any(m in plain for m in MARKERS), rule
 
 
+def forms(pattern):
+    """All texts that a pattern of groups, choices, optional parts and letter sets matches."""
+    inner = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|(\w| )\?", pattern)
+    if not inner:
+        return {pattern}
+    group, maybe, letters, maybe_letter, letter = inner.groups()
+    if letters:
+        letters = "1234" if letters == "1-4" else letters
+    if group is not None and re.search(r"[\[?]", group):
+        choices = set().union(*(forms(x) for x in group.split("|")))
+    else:
+        choices = set(group.split("|")) if group is not None else set(letters or letter)
+    choices |= {""} if maybe or maybe_letter or letter else set()
+    return set().union(*(forms(pattern[:inner.start()] + x + pattern[inner.end():]) for x in choices))
+
+
+def test_every_form_of_a_name_is_found_in_a_text_of_its_own(spark):
+    names = [(label, keyword, form) for label, keyword, name, *_ in LICENCES for form in sorted(forms(name))]
+    assert not [x for x in names if x[1] not in x[2]]
+    texts = [form for _, _, form in names if len(form.split()) <= 4]
+    got = scan(spark, texts)
+    assert not [text for i, text in enumerate(texts) if not got[i].labels]
+    others = {"Expat License": "mit", "X11 License": "mit", "PSF License": "psf-2.0", "Internet Systems Consortium License": "isc"}
+    got = scan(spark, list(others))
+    assert [got[i].labels for i in range(len(others))] == list(others.values())
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string, labels string")).count() == 0

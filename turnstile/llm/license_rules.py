@@ -1,6 +1,6 @@
 """Licence signatures as patterns over lower-case words joined by single spaces.
 
-Each licence has a label, a keyword that any of its signatures contains, a
+Each licence has a label, a keyword that every form of its name contains, a
 pattern of its name, one of its SPDX identifier and one of its address (or
 None). ``rules()`` crosses them with the ways in which texts cite a licence.
 """
@@ -60,14 +60,17 @@ LICENCES = [
     ("gpl", "general", f"(?:gnu )?general public {L}(?: as published by the free software foundation)?", None, None),
     ("hpnd", "historical", f"historical permission notice and disclaimer(?: {L})", "hpnd", "opensource org licenses hpnd"),
     ("ipl-1.0", "ibm", f"ibm public {L}(?:{V} v?1(?: 0)?)?", "ipl 1 0", "opensource org licenses ipl 1 0"),
-    ("isc", "isc", f"(?:isc|internet systems consortium) {L}", "isc", "opensource org licenses isc(?: license txt)?"),
+    ("isc", "isc", f"isc {L}", "isc", "opensource org licenses isc(?: license txt)?"),
+    ("isc", "consortium", f"internet systems consortium {L}", None, None),
     ("lgpl-2.1", "lesser", f"(?:gnu )?lesser general public {L}(?:{V} v?2(?: 1)?)?", None, None),
     ("lgpl-2.0", "library", f"(?:gnu )?library general public {L}(?:{V} v?2(?: 0)?)?", "lgpl 2 0(?: only| or later)?", None),
     ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl(?:v2 1|{V} v?2(?: 1)?)?", "lgpl 2 1(?: only| or later)?", "gnu org licenses (?:old licenses )?lgpl 2 1"),
     ("lgpl-3.0", "lesser", f"(?:gnu )?lesser general public {L}{V} v?3(?: 0)?", None, None),
     ("lgpl-3.0", "lgpl", f"(?:gnu )?lgpl(?:v3|{V} v?3(?: 0)?)", "lgpl 3 0(?: only| or later)?", "gnu org licenses lgpl(?: 3 0)?"),
     ("lppl-1.3c", "latex", f"latex project public {L}(?:{V} v?1 3[ac]?)?", "lppl 1 3c", "latex project org lppl(?: txt)?"),
-    ("mit", "mit", f"(?:mit|expat|x11) {L}", "mit", "opensource org licenses mit(?: license(?: php)?)?"),
+    ("mit", "mit", f"mit {L}", "mit", "opensource org licenses mit(?: license(?: php)?)?"),
+    ("mit", "expat", f"expat {L}", None, None),
+    ("mit", "x11", f"x11 {L}", None, None),
     ("mit-0", "attribution", f"mit no attribution(?: {L})", "mit 0", "opensource org licenses mit 0"),
     ("mpl-1.1", "mozilla", f"mozilla public {L}{V} v?1 [01]", "mpl 1 [01]", "mozilla org mpl mpl 1 1"),
     ("mpl-2.0", "mozilla", f"mozilla public {L}(?:{V} v?2(?: 0)?)?", None, "mozilla org mpl 2 0"),
@@ -83,7 +86,8 @@ LICENCES = [
     ("php-3.01", "php", f"php {L}(?:{V} v?3(?: 01)?)?", "php 3 01", "php net license 3 01(?: txt)?"),
     ("postgresql", "postgresql", f"postgresql {L}", "postgresql", "opensource org licenses postgresql"),
     ("proprietary", "proprietary", f"proprietary(?: software)? {L}(?: agreement)?", None, None),
-    ("psf-2.0", "python", f"(?:python software foundation|psf|python) {L}(?:{V} v?2)?", "(?:psf|python) 2 0", "docs python org 3 license"),
+    ("psf-2.0", "python", f"python(?: software foundation)? {L}(?:{V} v?2)?", "(?:psf|python) 2 0", "docs python org 3 license"),
+    ("psf-2.0", "psf", f"psf {L}(?:{V} v?2)?", None, None),
     ("public-domain", "domain", f"(?:released|dedicated|placed|is) (?:in|to|into) the public domain", None, None),
     ("qpl-1.0", "public", f"q public {L}(?:{V} v?1(?: 0)?)?", "qpl 1 0", "opensource org licenses qpl 1 0"),
     ("rpl-1.5", "reciprocal", f"reciprocal public {L}(?:{V} v?1(?: 5)?)?", "rpl 1 5", "opensource org licenses rpl 1 5"),
