@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import byte_bpe, decontamination, embedding_dedup, language_crf, license_scan, simhash, token_files, toxicity, warc
+from turnstile.llm import byte_bpe, decontamination, embedding_dedup, language_crf, license_scan, shard_ring, simhash, token_files, toxicity, warc
 from turnstile.llm.common import table
 from turnstile.llm.samples import in_fold
 from turnstile.session import work_dir
@@ -77,3 +77,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "llm", "archives", fresh=True)
     warc.write_archives(table(spark, folder, "pages"), path)
     return warc.read_archives(spark, path, payload=False).drop("url")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into 16 shards whose numbers of rows differ by one at most."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shard_ring.assign_shards(rows, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
