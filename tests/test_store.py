@@ -46,18 +46,10 @@ def test_upsert_last_record_wins_and_keeps_other_columns(spark):
     assert again == {k: tuple(v) for k, v in out.items()}
 
 
-def test_insert_missing_is_idempotent(spark):
-    s = store_rows(spark, [(1, 30, "A", T0), (1, 30, "A", T0)])
+def test_new_employees_have_one_row_each(spark):
     cand = spark.createDataFrame([(1, 99), (2, 40), (2, 41), (None, 50)], "id_employee long, age long")
-    stamp = F.lit(T1).cast("timestamp")
-    first = store_ops.insert_missing(s, cand, stamp)
-    rows = first.collect()
-    assert len(rows) == 3 and sum(1 for r in rows if r["inserted"]) == 1
-    assert all(r["age"] == 30 for r in rows if r["id_employee"] == 1)
-    second = store_ops.insert_missing(first.drop("inserted"), cand, stamp)
-    assert second.filter("inserted").count() == 0
-    reset = store_ops.insert_missing(s, cand, stamp, reset=True)
-    assert sorted(r["id_employee"] for r in reset.collect()) == [1, 2]
+    rows = store_ops.new_employees(cand, F.lit(T1).cast("timestamp")).collect()
+    assert sorted((r["id_employee"], r["age"], r["date_ingestion"]) for r in rows) == [(1, 99, T1), (2, 41, T1)]
 
 
 def test_integrity_report(spark):
@@ -123,3 +115,18 @@ def test_traces_name_the_client(spark):
         "log_odds double, source string, client string")
     found = {r["trace_id"]: r["request_metadata"] for r in audit_rows(scored, "m").collect()}
     assert found == {1: '{"client":"desk \\"2\\""}', 2: None}
+
+
+def test_audit_ids_of_any_batch_and_position(spark, monkeypatch):
+    keys = [(b, p) for b in (0, 7, 2**38, 2**40, 2**47, 2**62, -1, -2**63, None) for p in (0, 1, 2**16, 2**24, 2**31 - 1, -1)]
+    rows = spark.createDataFrame(keys, "batch_id long, position int")
+
+    def ids(df):
+        return {(r.batch_id, r.position): r.trace_id for r in audit.with_audit_id(df).collect()}
+
+    found = ids(rows)
+    assert len(set(found.values())) == len(keys) and all(i < 0 or i >= audit.AUDIT_ID_BASE for i in found.values())
+    assert ids(rows.repartition(5)) == found
+    monkeypatch.setattr(audit, "_hash", lambda: F.lit(3).cast("long"))  # every record collides
+    collided = ids(rows)
+    assert len(set(collided.values())) == len(keys) and ids(rows.repartition(5)) == collided

@@ -1,8 +1,6 @@
-"""Employee store: latest rows, loads, seeding and upserts.
+"""Rows of the employee store: latest ones, first loads and upserts.
 
-The store is a Parquet table. Every change writes a new version folder and
-never overwrites the version being read, so readers always see a complete
-table and a failed job leaves the previous version intact.
+How they are kept is the matter of :mod:`turnstile.sources.bucket_store`.
 """
 
 from __future__ import annotations
@@ -72,25 +70,15 @@ def one_row_per_id(df: DataFrame, key: str = "id_employee") -> DataFrame:
     return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
 
 
-def initial_load(candidates: DataFrame, store_is_empty: bool, stamp: Column) -> DataFrame:
-    """Store rows for an empty store: one per non-NULL id, stamped once; else nothing."""
-    rows = to_store_layout(one_row_per_id(candidates), stamp)
-    return rows if store_is_empty else rows.limit(0)
-
+def new_employees(candidates: DataFrame, stamp: Column) -> DataFrame:
+    """Store rows for employees seen for the first time: one per non-NULL id, stamped once."""
+    return to_store_layout(one_row_per_id(candidates), stamp)
 
-def insert_missing(store: DataFrame, candidates: DataFrame, stamp: Column, reset: bool = False) -> DataFrame:
-    """New store version: stored rows untouched plus candidates whose id is not stored.
 
-    The existence check is a left-anti join on the id; stored rows pass through
-    unchanged (repeats included). With ``reset`` the store starts empty.
-    """
-    new = to_store_layout(one_row_per_id(candidates), stamp)
-    if reset:
-        return new.withColumn("inserted", F.lit(True))
-    stored_ids = store.select("id_employee").filter(F.col("id_employee").isNotNull())
-    missing = new.join(stored_ids, "id_employee", "left_anti")
-    kept = store.select(schemas.STORE_COLUMNS).withColumn("inserted", F.lit(False))
-    return kept.unionByName(missing.withColumn("inserted", F.lit(True)))
+def initial_load(candidates: DataFrame, store_is_empty: bool, stamp: Column) -> DataFrame:
+    """Store rows for an empty store; none if it already holds rows."""
+    rows = new_employees(candidates, stamp)
+    return rows if store_is_empty else rows.limit(0)
 
 
 # Store columns a cleaned request record carries (others keep stored values).

@@ -32,6 +32,7 @@ from turnstile.operators.serving import record_id, request_features
 from turnstile.plans import serving
 from turnstile.session import prepare, work_dir
 from turnstile.sources import requests as rq
+from turnstile.sources.bucket_store import BucketStore
 from turnstile.sources.models import LogisticModel, expected_columns, load_model_table, save_model_table
 from turnstile.sources.tables import extract_profile, path_exists, persist_extracts, read_extracts, read_table
 
@@ -529,28 +530,30 @@ def initial_store_load(spark: SparkSession, data_dir: str, store_path: str | Non
 
 
 def insert_missing_employees(spark: SparkSession, data_dir: str, reset: bool = False) -> DataFrame:
-    """New store version with employees not stored yet; stored rows stay as they are."""
-    new = store_ops.insert_missing(_store(spark, data_dir), _store_candidates(spark, data_dir), _now(), reset)
-    out = work_dir(spark, "employee_store_versions", fresh=True)
-    new.write.parquet(out)
-    return spark.read.parquet(out)
+    """The employee store with those not stored yet added; stored rows stay as they are."""
+    new = store_ops.new_employees(_store_candidates(spark, data_dir), _now()).withColumn("inserted", F.lit(True))
+    stored = _store(spark, data_dir).select(schemas.STORE_COLUMNS).withColumn("inserted", F.lit(False))
+    employees = BucketStore(spark, work_dir(spark, "employee_store_versions", fresh=True))
+    employees.create(stored.limit(0) if reset else stored)
+    employees.append(new)
+    return employees.read()
 
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New store version with the latest valid request record of each employee applied."""
+    """The employee store with the latest valid request record of each employee applied."""
     staged = serving.stage_validated(_log(spark, data_dir), work_dir(spark, "validated_requests", fresh=True))
     updates = request_features(_clean_raw(staged.filter(F.col("valid")), lead=("batch_id", "position", "received_at")))
-    new = store_ops.upsert(_store(spark, data_dir), updates, _now())
-    out = work_dir(spark, "employee_store_versions", fresh=True)
-    new.write.parquet(out)
-    return spark.read.parquet(out)
+    stamp = _now()
+    employees = BucketStore(spark, work_dir(spark, "employee_store_versions", fresh=True))
+    employees.create(store_ops.latest_rows(_store(spark, data_dir).select(schemas.STORE_COLUMNS)))
+    employees.merge(updates, lambda stored: store_ops.upsert(stored, updates, stamp))
+    return employees.read()
 
 
 def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the request log: rejects, predictions, new store version and audit rows are written."""
     prepare(spark)
     model = _model(spark, data_dir)
-    existing = {n: read_table(spark, data_dir, n) for n in serving.AUDIT_TABLES}
     out = work_dir(spark, "request_scoring", fresh=True)
     serving.run_scoring(spark, _log(spark, data_dir), model, _store(spark, data_dir), out)
     return spark.read.parquet(f"{out}/predictions").select(*schemas.PREDICTION_COLUMNS)

@@ -13,10 +13,11 @@ from turnstile.operators import audit, store as store_ops
 from turnstile.operators.scoring import add_scores
 from turnstile.operators.serving import clean_raw_input, request_features
 from turnstile.operators.validation import enforce_schema, validate_records
+from turnstile.sources.bucket_store import BucketStore
 from turnstile.sources.models import LogisticModel
 from turnstile.sources.requests import dedupe_deliveries, parse_records
 
-LEAD = ["batch_id", "position", "received_at", "source", "client", "features"]
+LEAD = ["batch_id", "position", "received_at", "source", "client", "features", "trace_id"]
 AUDIT_TABLES = ("model_inputs", "model_outputs", "prediction_traces")
 
 
@@ -69,12 +70,9 @@ def score_valid(valid: DataFrame, model: LogisticModel, threshold: float = 0.5)
 
     Cleaning, conforming and scoring form one narrow stage.
     """
-    cleaned = request_features(clean_raw_input(valid, lead=tuple(LEAD)))
+    cleaned = request_features(clean_raw_input(audit.with_audit_id(valid), lead=tuple(LEAD)))
     conformed = enforce_schema(cleaned, lead=LEAD)
-    scored = add_scores(conformed, model, threshold=threshold, band="buffered").withColumn(
-        "trace_id", audit.audit_id(F.col("batch_id"), F.col("position"))
-    )
-    return cleaned, scored
+    return cleaned, add_scores(conformed, model, threshold=threshold, band="buffered")
 
 
 def score_log(log: DataFrame, model: LogisticModel, staging: str, threshold: float = 0.5,
@@ -147,13 +145,14 @@ def log_tag(log: DataFrame) -> str:
 
 def run_scoring(spark: SparkSession, log: DataFrame, model: LogisticModel, store: DataFrame,
                 out_dir: str, tag: str | None = None, threshold: float = 0.5, stamp: Column | None = None,
-                deduped: bool = False, store_version: str | None = None) -> str:
+                deduped: bool = False, store_version: int | None = None) -> BucketStore:
     """Score a request log and write every result under ``out_dir``.
 
-    Writes rejects, predictions, the new store version and the audit rows, each
-    partitioned by ``tag`` so that re-running the same tag is idempotent. By
-    default the tag follows from the log, so that two logs both keep their rows. The
-    store version read is never overwritten. Returns the new store path.
+    Writes rejects, predictions and the audit rows, each partitioned by ``tag``
+    so that re-running the same tag is idempotent. By default the tag follows
+    from the log, so that two logs both keep their rows. The employee store
+    under ``out_dir`` starts as ``store`` and gets a new version, in which only
+    the buckets of the scored employees are written anew. Returns that store.
     """
     stamp = stamp if stamp is not None else F.current_timestamp()
     tag = tag or log_tag(log)
@@ -165,15 +164,11 @@ def run_scoring(spark: SparkSession, log: DataFrame, model: LogisticModel, store
         scored.select(*schemas.PREDICTION_COLUMNS).withColumn("ingest", F.lit(tag)).write.mode(
             "overwrite"
         ).partitionBy("ingest").parquet(f"{out_dir}/predictions")
-        new_store = store_ops.upsert(store, result.updates, stamp)
-        version = store_version or tag
-        # Each store version is its own partition: writing one never touches the
-        # version being read, and re-running a tag replaces only its version.
-        new_store.withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy("version").parquet(
-            f"{out_dir}/store"
-        )
-        store_path = f"{out_dir}/store/version={version}"
+        employees = BucketStore(spark, f"{out_dir}/store")
+        if not employees.latest():
+            employees.create(store_ops.latest_rows(store.select(schemas.STORE_COLUMNS)))
+        employees.merge(result.updates, lambda stored: store_ops.upsert(stored, result.updates, stamp), store_version)
         write_audit(audit_rows(scored, model.version), f"{out_dir}/audit", tag, stamp)
     finally:
         scored.unpersist()
-    return store_path
+    return employees
