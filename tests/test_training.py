@@ -112,7 +112,7 @@ def test_probabilities_expression(spark):
     assert p == pytest.approx(1 / (1 + math.exp(-(0.1 + 0.5 - 0.5))))
 
 
-@pytest.mark.parametrize("method", ["exact", "blocked"])
+@pytest.mark.parametrize("method", ["exact", "approximate"])
 def test_smote_laws(spark, method):
     rng = np.random.default_rng(1)
     rows = [(i, 0, [float(v) for v in rng.normal(size=3)]) for i in range(40)]
@@ -159,46 +159,6 @@ def test_smote_exact_uses_true_neighbours(spark):
     assert len(out) == 5
 
 
-def test_exact_neighbour_search_matches_brute_force(spark):
-    from turnstile.operators.smote import _exact_neighbours
-
-    rng = np.random.default_rng(5)
-    pts = rng.normal(size=(37, 4))
-    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "uid long, features array<double>")
-    k = 4
-    got = {}
-    for r in _exact_neighbours(df, k, block_size=8, n=len(pts)).collect():
-        got.setdefault(r["uid"], []).append((r["nn"], r["ruid"], r["d"]))
-    for i, p in enumerate(pts):
-        d = np.sqrt(((pts - p) ** 2).sum(1))
-        d[i] = np.inf
-        expected = np.sort(d)[:k]
-        found = sorted(x[2] for x in got[i])
-        assert np.allclose(found, expected, atol=1e-9)
-
-
-def test_blocked_neighbours_recall_against_brute_force(spark):
-    from turnstile.operators.smote import _blocked_neighbours
-
-    rng = np.random.default_rng(11)
-    centers = rng.normal(scale=6.0, size=(6, 5))
-    pts = np.vstack([c + rng.normal(size=(40, 5)) for c in centers])
-    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "uid long, features array<double>")
-    k = 5
-    found = {}
-    for r in _blocked_neighbours(df, k, block_size=32, seed=42, dim=5, n=len(pts), projections=3).collect():
-        found.setdefault(r["uid"], set()).add(r["ruid"])
-    hits = 0
-    for i, p in enumerate(pts):
-        d = np.sqrt(((pts - p) ** 2).sum(1))
-        d[i] = np.inf
-        true = set(np.argsort(d)[:k].tolist())
-        hits += len(true & found.get(i, set()))
-        assert len(found.get(i, set())) == k
-    # bounded blocks of 32 out of 240 rows still recover most true neighbours
-    assert hits / (k * len(pts)) >= 0.6
-
-
 @pytest.fixture(scope="module")
 def employees(spark):
     """Made-up employees, 30 of whom left, with incomes whose sums depend on the order of adding."""
@@ -211,7 +171,7 @@ def employees(spark):
     return rows.checkpoint()
 
 
-@pytest.mark.parametrize("method", ["exact", "blocked"])
+@pytest.mark.parametrize("method", ["exact", "approximate"])
 def test_oversampling_ignores_partitioning(employees, method):
     def vectors(partitions):
         rows = employees.repartition(partitions, "id_employee")
@@ -223,13 +183,6 @@ def test_oversampling_ignores_partitioning(employees, method):
     assert first == vectors(7)
 
 
-def test_blocks_hold_equal_shares(spark):
-    # 9 rows in blocks of 4: a last block of one row would have no neighbours
-    rows = [(i, 1, [float(i)]) for i in range(9)] + [(100 + i, 0, [0.0]) for i in range(27)]
-    df = spark.createDataFrame(rows, "id_employee long, label int, features array<double>")
-    assert smote(df, k=2, method="blocked", block_size=4, projections=1).where("label = 1").count() == 27
-
-
 def test_search_reports_and_refits_the_best(spark, employees, monkeypatch):
     from turnstile.plans import training as plans
 

@@ -12,7 +12,8 @@ from turnstile import schemas
 from turnstile.operators import metrics
 from turnstile.operators.features import fit_rows
 from turnstile.operators.logistic import Candidate, fit_logistic as _fit, probabilities, random_search as _search, refit
-from turnstile.operators.smote import smote
+from turnstile.operators.neighbours import exact_neighbours
+from turnstile.operators.smote import minority_rows, smote
 from turnstile.operators.training import (
     assemble,
     class_weight_table,
@@ -87,11 +88,23 @@ def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return smote(rows, k=k, seed=seed, method="exact")
 
 
-def smote_oversample_approx(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
-                            block_size: int = 256) -> DataFrame:
-    """Fit rows plus SMOTE rows with neighbours searched in bounded blocks."""
+def smote_oversample_approx(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Fit rows plus SMOTE rows, with neighbours found at a cost that grows with the number of rows."""
     rows, _ = _assembled(spark, data_dir)
-    return smote(rows, k=k, seed=seed, method="blocked", block_size=block_size)
+    return smote(rows, k=k, seed=seed, method="approximate")
+
+
+def minority_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k nearest other minority rows of each minority row among the fit rows, with their distances."""
+    rows, _ = _assembled(spark, data_dir)
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    mino = minority_rows(rows, min(counts, key=lambda v: (counts[v], -v), default=1)).checkpoint()
+    found = exact_neighbours(mino.select("uid", "features"), k)
+    named = found.join(mino.select(F.col("uid").alias("ruid"), F.col("id_employee").alias("neighbour")), "ruid")
+    lists = named.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("nn", "neighbour", "d"))).alias("n"))
+    return mino.join(lists, "uid", "left").select(
+        "id_employee", F.coalesce("n.neighbour", F.array().cast("array<long>")).alias("neighbour_ids"),
+        F.coalesce("n.d", F.array().cast("array<double>")).alias("distances"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
