@@ -144,9 +144,8 @@ def _parts(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-@lru_cache(maxsize=1)
 def encoder(data: bytes) -> PartCache:
-    """The encoder of a vocabulary file, kept by each Python worker."""
+    """An encoder for a vocabulary file. Its tables grow to some hundred MB, so drop it after use."""
     transducer = Transducer(read_ranks(data))
 
     @lru_cache(maxsize=150_000)
@@ -190,11 +189,12 @@ def with_token_ids(docs: DataFrame, vocabulary: str, text: str = "text", ids: st
         data = docs.sparkSession.sparkContext.broadcast(f.read())
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = encoder(data.value)
-        found = [cache.ids(x.as_py() or "") for x in texts]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32)))
+        for texts in batches:
+            found = [cache.ids(x.as_py() or "") for x in texts]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32)))
 
     return docs.withColumn(ids, encode(F.col(text)))
 

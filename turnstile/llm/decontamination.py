@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.common import saved
+from turnstile.llm.common import numbered, saved
 
 # Private-use characters mark the slots; ordinary texts hold none.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
@@ -210,7 +210,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, sh
     return found.withColumnsRenamed({"doc": id_col, "item": item_col})
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents in which no benchmark item was found; all their columns stay."""
-    found = saved(benchmark_matches(docs, benchmark, id_col=id_col, **options).select(id_col).distinct(), "contaminated")
-    return docs.join(found, id_col, "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents in which no benchmark item was found; all their columns stay.
+
+    Rows are told apart by a number of their own, so that ids may be null or repeated.
+    """
+    rows = numbered(docs, text)
+    found = saved(benchmark_matches(rows, benchmark, id_col="row", **options).select("row").distinct(), "contaminated")
+    return rows.join(found, "row", "left_anti").select("doc.*")

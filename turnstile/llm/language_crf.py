@@ -9,7 +9,6 @@ their sum gives the text's language.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,14 +26,12 @@ from turnstile.llm.samples import sample, words
 BUCKETS = 1 << 16
 CHAIN = 64
 UNDETERMINED = "und"
-_letter = re.compile(r"[^\W\d_]")
 
 
 def _features(word: bytes, lexicon: dict[bytes, int]) -> list[int]:
     """Buckets of a word's affixes, letter triples and lexicon entry."""
-    short = word[:24]
     keys = [b"<" + word[:1], b"<" + word[:2], b"<" + word[:4], word[-1:] + b">", word[-2:] + b">", word[-4:] + b">"]
-    keys += [short[k:k + 3] for k in range(len(short) - 2)]
+    keys += [word[k:k + 3] for k in range(len(word) - 2)]
     found = [crc32(key) % BUCKETS for key in keys]
     if word in lexicon:
         found.append(BUCKETS + lexicon[word])
@@ -176,21 +173,30 @@ class Labeller:
         return out / np.maximum(counts, 1)[:, None]
 
 
-def learn(docs: DataFrame, most: int = 3000, id_col: str = "doc_id", text: str = "text", lang: str = "lang") -> ChainModel:
-    """Train on at most ``most`` texts of known language, chosen by a hash of the id."""
+def learn(docs: DataFrame, most: int = 3000, longest: int = 20_000, id_col: str = "doc_id", text: str = "text",
+          lang: str = "lang") -> ChainModel | None:
+    """Train on at most ``most`` texts of known language, chosen by a hash of the id.
+
+    Of these, texts of more than ``longest`` characters are left out, so that the sample has a size
+    limit too. Without any such text with a word in it the result is None.
+    """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("doc is not null and text is not null and lang is not null")
     chosen = sample(rows.select("doc"), "doc", most).distinct()
-    found = rows.join(F.broadcast(chosen), "doc").toPandas().sort_values(["doc", "lang", "text"])
+    found = rows.where(F.length("text") <= longest).join(F.broadcast(chosen), "doc").toPandas().sort_values(["doc", "lang", "text"])
+    if not any(map(words, found["text"])):
+        return None
     return train(found["text"].to_list(), found["lang"].to_list())
 
 
-def with_language(docs: DataFrame, model: ChainModel, text: str = "text") -> DataFrame:
+def with_language(docs: DataFrame, model: ChainModel | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's expected share of words) for each whole text.
 
-    A null text and one without any letter are ``und`` with score 0. Columns of
-    these names are replaced.
+    A null text and one without any letter are ``und`` with score 0; so are all
+    texts without a model. Columns of these names are replaced.
     """
+    if model is None:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -201,7 +207,7 @@ def with_language(docs: DataFrame, model: ChainModel, text: str = "text") -> Dat
             values = texts.to_list()
             parts = [labeller.shares(values[at:at + 256]) for at in range(0, len(values), 256)]
             shares = np.concatenate([*parts, np.empty((0, len(names) - 1))])
-            known = np.array([bool(_letter.search(x or "")) for x in values], bool) & (shares.sum(1) > 0)
+            known = np.array([any(map(str.isalpha, x or "")) for x in values], bool) & (shares.sum(1) > 0)
             best = shares.argmax(1)
             yield pd.DataFrame({"lang_pred": names[np.where(known, best, -1)],
                                 "score": np.where(known, shares[np.arange(len(best)), best], 0.0).clip(0, 1)})

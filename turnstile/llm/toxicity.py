@@ -154,25 +154,34 @@ def _calibrate(net: Network, hashed: list[np.ndarray], toxic: np.ndarray, weight
         net.thresholds[k] = grid[q >= q.max() - 1e-3].mean()
 
 
-def learn(docs: DataFrame, labels: DataFrame, most: int = 3000, id_col: str = "doc_id", text: str = "text",
-          toxic: str = "toxic") -> Network:
-    """Train on at most ``most`` labelled texts of each class, chosen by a hash of the id."""
+def learn(docs: DataFrame, labels: DataFrame, most: int = 3000, longest: int = 20_000, id_col: str = "doc_id", text: str = "text",
+          toxic: str = "toxic") -> Network | None:
+    """Train on at most ``most`` labelled texts of each class, chosen by a hash of the id.
+
+    Of these, texts of more than ``longest`` characters are left out, so that the sample has a size
+    limit too. Without texts of both classes there is nothing to learn, and the result is None.
+    """
     labels = labels.select(F.col(id_col).alias("doc"), F.col(toxic).alias("toxic")).where("toxic in (0, 1) and doc is not null")
     counts = dict(map(tuple, labels.groupBy("toxic").count().collect()))
     chosen = sample(labels.where("toxic = 1"), "doc", most).unionByName(sample(labels.where("toxic = 0"), "doc", most))
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text"))
+    texts = texts.where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
     rows = texts.join(F.broadcast(chosen), "doc").toPandas().sort_values(["doc", "toxic"], kind="stable")
     label = rows["toxic"].to_numpy(np.float32)
+    if len(set(label)) < 2:
+        return None
     weight = np.array([counts.get(int(x), 0) / max((label == x).sum(), 1) for x in label])
     return train(rows["text"].to_list(), label, weight)
 
 
-def with_toxicity(docs: DataFrame, network: Network, text: str = "text", score: str = "score") -> DataFrame:
+def with_toxicity(docs: DataFrame, network: Network | None, text: str = "text", score: str = "score") -> DataFrame:
     """Add the toxicity score (0 to 1, toxic from 0.5 on) of each whole text.
 
-    Null and empty texts are scored as texts without a word. A column named
-    like ``score`` is replaced.
+    Null and empty texts are scored as texts without a word. Without a network
+    every score is 0. A column named like ``score`` is replaced.
     """
+    if network is None:
+        return docs.withColumn(score, F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")
