@@ -28,6 +28,7 @@ from turnstile.llm.part_cache import PartCache
 #: How texts are cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DECODED_AT_ONCE = 1 << 16
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -43,7 +44,7 @@ class Transducer:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.borders: dict[tuple[int, int], bool] = {}
+        self.borders: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -69,11 +70,12 @@ class Transducer:
             return False
         if left is None:
             return True
-        if (left, right) not in self.borders:
+        border = left << 32 | right
+        if border not in self.borders:
             if len(self.borders) > self.most:
                 self.borders.clear()
-            self.borders[left, right] = self._stay_apart(left, right)
-        return self.borders[left, right]
+            self.borders[border] = self._stay_apart(left, right)
+        return self.borders[border]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         # Take back the merges at the border, latest first. Had the two facing
@@ -148,14 +150,14 @@ def encoder(data: bytes) -> PartCache:
     """An encoder for a vocabulary file. Its tables grow to some hundred MB, so drop it after use."""
     transducer = Transducer(read_ranks(data))
 
-    @lru_cache(maxsize=150_000)
+    @lru_cache(maxsize=80_000)
     def of_piece(piece: str) -> list[int]:
         return transducer.encode(piece.encode("utf-8", "replace"))
 
     def encode(parts: list[str]) -> Iterator[Iterable[int]]:
         return (chain.from_iterable(map(of_piece, _pieces.findall(part))) for part in parts)
 
-    return PartCache(_parts, encode)
+    return PartCache(_parts, encode, most=80_000)
 
 
 @lru_cache(maxsize=1)
@@ -191,7 +193,7 @@ def with_token_ids(docs: DataFrame, vocabulary: str, text: str = "text", ids: st
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = encoder(data.value)
-        for texts in batches:
+        for texts in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
             found = [cache.ids(x.as_py() or "") for x in texts]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32)))
