@@ -1,4 +1,6 @@
 
+from pyspark.sql import functions as F
+
 from turnstile.operators.merge import merge_extracts
 
 
@@ -66,3 +68,36 @@ def test_null_safe_option_and_strict_encoding(spark):
     assert merge_extracts(e, bad, v).filter("id_employee = 9").first()["genre"] is None
     with pytest.raises(Exception, match="unmapped gender"):
         merge_extracts(e, bad, v, strict=True).collect()
+
+
+def test_hot_ids_are_joined_in_pieces_with_the_same_result(spark):
+    """Made-up rows: id 1 holds a tenth of the first part, 2 stands in one part only, 3 is hot in two."""
+    from collections import Counter
+
+    from turnstile.operators.merge import _join_all
+
+    def part(name, counts):
+        return spark.createDataFrame([(k, f"{name}{k}-{i}") for k, n in counts.items() for i in range(n)], f"id_employee long, {name} string")
+
+    others = {k: 1 for k in range(10, 460)}
+    parts = [part("a", {1: 50, 3: 30, **others}), part("b", {1: 2, 2: 40, 3: 25, 11: 2}), part("c", {1: 1, 3: 1, 4: 30, 12: 1})]
+    whole = [tuple(r) for r in _join_all(parts, "full").select("id_employee", "a", "b", "c").collect()]
+    split = _join_all(parts, "full", hot_rows=10).select("id_employee", "a", "b", "c")
+    assert Counter(tuple(r) for r in split.collect()) == Counter(whole) and len(whole) == 100 + 750 + 40 + 30 + 451
+
+
+def test_no_task_gets_most_rows_of_a_hot_id(spark):
+    from turnstile.operators.merge import _split_join
+
+    left = spark.range(4000).selectExpr("1L as id_employee", "id as a")
+    right = spark.createDataFrame([(1, "x"), (1, "y")], "id_employee long, b string")
+    hot = spark.createDataFrame([(1, 4000, 2)], "id_employee long, l long, r long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        met = _split_join(left, right, hot, most=100)
+        tasks = met.where("a is not null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 8000 and max(r["count"] for r in tasks) < 4000

@@ -87,3 +87,26 @@ def test_jdbc_roundtrip_keeps_rows(spark):
     df = spark.createDataFrame([(1, "a" * 5000, 1.5), (1, "é", None), (2, None, -0.0)], "k long, t string, d double")
     out = roundtrip(spark, {"t1": (df, "k")}).first()
     assert out["rows_written"] == 3 and out["rows_read"] == 3 and out["same_rows"]
+
+
+def test_columns_are_read_by_name_and_damaged_lines_set_aside(spark, tmp_path):
+    """Made-up uploads: other column orders, a missing column, and lines with a field too few or too many."""
+    from turnstile.sources.tables import load_uploads
+
+    texts = {
+        "extrait_eval": 'note_evaluation_actuelle,eval_number,extra\n3,E_1,\n"a ""b"",\nc",E_2,""\n4,E_3\n5,E_4,x,y\n',
+        "extrait_sirh": "age,id_employee\n 35\t,1\n",
+        "extrait_sondage": "code_sondage\n1\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert read_extracts(spark, str(tmp_path), "csv")["extrait_eval"].count() == 2
+    frames, rejects = load_uploads(spark, str(tmp_path), str(tmp_path / "out"))
+    rows = frames["extrait_eval"].select("eval_number", "note_evaluation_actuelle", "extra", "heure_supplementaires").collect()
+    assert {tuple(r) for r in rows} == {("E_1", "3", None, None), ("E_2", 'a "b",\nc', "", None)}
+    assert [tuple(r) for r in frames["extrait_sirh"].select("id_employee", "age").collect()] == [("1", " 35\t")]
+    assert sorted((r.extract, r.damaged_line.strip()) for r in rejects.collect()) == [("extrait_eval", "4,E_3"), ("extrait_eval", "5,E_4,x,y")]
+    (tmp_path / "extrait_sirh.csv").write_text("age\n35\n")
+    with pytest.raises(IncompleteExtractsError, match="extrait_sirh"):
+        load_uploads(spark, str(tmp_path), str(tmp_path / "more"))
+    assert not (tmp_path / "more").exists()

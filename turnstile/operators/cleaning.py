@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 from turnstile import schemas
 from turnstile.functions import text as tx
 
-# Spellings seen for the same extract column, first match wins.
-EXTRACT_SPELLINGS = {
-    "heures_supplementaires": ["heure_supplementaires", "heures_supplementaires", "heures_supplémentaires"],
-    "augementation_salaire_precedente": ["augementation_salaire_precedente", "augmentation_salaire_precedente"],
-    "annes_sous_responsable_actuel": ["annes_sous_responsable_actuel", "annees_sous_responsable_actuel"],
-}
-
 
 def _find(df: DataFrame, name: str) -> str | None:
-    for s in EXTRACT_SPELLINGS.get(name, [name]):
+    for s in schemas.EXTRACT_SPELLINGS.get(name, [name]):
         if s in df.columns:
             return s
     return None

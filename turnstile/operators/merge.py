@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from turnstile import schemas
 from turnstile.functions import text as tx
 from turnstile.operators import cleaning
+from turnstile.session import checkpoint_root
 
 MERGED_SCHEMA = T.StructType(
     schemas.CLEAN_EVAL_SCHEMA.fields
@@ -38,13 +39,61 @@ def _null_safe_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return joined.select(key.alias(KEY), *rest)
 
 
-def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False, dedupe: bool = False) -> DataFrame:
+def _hot_keys(parts: list[DataFrame], most: int) -> DataFrame:
+    """Keys that stand on more than ``most`` rows of a part, with their rows in each as ``n0``, ``n1`` and so on."""
+    keys = reduce(DataFrame.union, (p.select(KEY, F.lit(i).alias("part")) for i, p in enumerate(parts)))
+    counts = keys.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        *(F.count_if(F.col("part") == i).alias(f"n{i}") for i in range(len(parts))))
+    return counts.where(F.greatest(*(f"n{i}" for i in range(len(parts)))) > most)
+
+
+def _split_join(left: DataFrame, right: DataFrame, hot: DataFrame, most: int) -> DataFrame:
+    """Full outer join of the rows of hot keys, each key cut into pieces of ``most`` rows a side.
+
+    ``hot`` holds the rows per key on both sides as ``l`` and ``r``. Every piece of one side
+    meets every piece of the other; a key that one side lacks has nothing to meet.
+    """
+    pieces = hot.select(KEY, "l", "r", F.ceil(F.col("l") / most).cast("int").alias("ls"), F.ceil(F.col("r") / most).cast("int").alias("rs"))
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(pieces, KEY).withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own + "s")).cast("int"))
+        return placed.where(f"{other}s > 0").withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1))).drop("ls", "rs")
+
+    met = side(left, "l", "r").join(side(right, "r", "l"), [KEY, "l", "r"]).drop("l", "r")
+    for rows, lacking in ((left, "r"), (right, "l")):
+        alone = rows.join(hot.where(f"{lacking} = 0").select(KEY), KEY, "left_semi")
+        met = met.unionByName(_pad(alone, met.schema))
+    return met
+
+
+def _outer(parts: list[DataFrame], most: int) -> DataFrame:
+    """Full outer join of parts without NULL keys, left to right, in which no task gets all rows of a hot key."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, KEY, "full")
+    checkpoint_root(out.sparkSession)
+    hot = _hot_keys(parts, most).checkpoint()
+    if hot.isEmpty():
+        return out
+    cold = [p.join(hot.select(KEY), KEY, "left_anti") for p in parts]
+    out, split, seen = cold[0], parts[0].join(hot.select(KEY), KEY, "left_semi"), F.col("n0")
+    for i, p in enumerate(parts[1:], 1):
+        out = out.join(cold[i], KEY, "full")
+        split = _split_join(split, p, hot.select(KEY, seen.alias("l"), F.col(f"n{i}").alias("r")), most)
+        seen = F.when(seen + F.col(f"n{i}") > 0, F.greatest(seen, F.lit(1)) * F.greatest(f"n{i}", F.lit(1))).otherwise(0)
+    return out.unionByName(split)
+
+
+def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False, dedupe: bool = False,
+              hot_rows: int = 100_000) -> DataFrame:
     """Equi-join on the employee key, left to right, where NULL keys never match.
 
     For outer joins the NULL-key rows of every input are set aside before the
     shuffles and appended once at the end: they cannot match anything, and
     left in they would all hash to one partition. A full outer join of
     non-NULL keys never yields a NULL key, so nothing else needs splitting.
+    Spark splits hot keys of inner joins by itself; for outer ones, keys on more
+    than ``hot_rows`` rows are joined in pieces.
     """
     if how not in ("full", "inner"):
         raise ValueError("how must be 'full' or 'inner'")
@@ -58,12 +107,7 @@ def _join_all(parts: list[DataFrame], how: str, match_null_keys: bool = False, d
         for p in parts[1:]:
             out = out.join(p, KEY, "inner")
         return out
-    if how != "full":
-        raise ValueError("how must be 'full' or 'inner'")
-    keyed = [p.filter(F.col(KEY).isNotNull()) for p in parts]
-    out = keyed[0]
-    for p in keyed[1:]:
-        out = out.join(p, KEY, "full")
+    out = _outer([p.filter(F.col(KEY).isNotNull()) for p in parts], hot_rows)
     keyless = [_pad(p.filter(F.col(KEY).isNull()), out.schema) for p in parts]
     keyless = reduce(DataFrame.unionByName, keyless)
     return out.unionByName(keyless.distinct() if dedupe else keyless)
@@ -80,7 +124,7 @@ def clean_all(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame,
 
 def merge_extracts(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame,
                    how: str = "full", dedupe: bool = True, match_null_keys: bool = False,
-                   strict: bool = False) -> DataFrame:
+                   strict: bool = False, hot_rows: int = 100_000) -> DataFrame:
     """Clean the three raw extracts and join them on the employee key.
 
     ``how='full'`` keeps every employee seen in any extract (columns of a
@@ -97,7 +141,7 @@ def merge_extracts(eval_df: DataFrame, sirh_df: DataFrame, sondage_df: DataFrame
     if dedupe:
         parts = [p.distinct() for p in parts]
     # Distinct rows of a key join to distinct rows; only rows joined to nothing for want of a key may be equal.
-    return _join_all(parts, how, match_null_keys, dedupe).select(MERGED_COLUMNS)
+    return _join_all(parts, how, match_null_keys, dedupe, hot_rows).select(MERGED_COLUMNS)
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from turnstile.functions.features import improvement_evaluation as _impr
 from turnstile.functions.features import total_satisfaction as _tsat
 from turnstile.functions.features import work_mobility as _wmob
 from turnstile.functions import scoring as sc
-from turnstile.operators import cleaning, explain, metrics, store as store_ops, validation
+from turnstile.operators import cleaning, explain, metrics, monitoring, replay, store as store_ops, validation
 from turnstile.operators.audit import employee_history as _history
 from turnstile.operators.audit import integrity_report as _integrity
 from turnstile.operators.audit import prediction_lineage as _lineage
@@ -403,6 +403,12 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.linear_shap(attr)
 
 
+def turnover_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs that drive predicted turnover most, in the company and in each department."""
+    attr, model = _attributions(spark, data_dir, keep=("departement",))
+    return monitoring.turnover_factors(attr, model)
+
+
 def attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report table of attributions with each employee's predicted label."""
     attr, _ = _attributions(spark, data_dir, keep=("prediction",))
@@ -577,6 +583,22 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret
 
 
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far scored requests have moved from the model's training data."""
+    staged = serving.stage_validated(_log(spark, data_dir), work_dir(spark, "validated_requests", fresh=True))
+    records = request_features(_clean_raw(staged.filter(F.col("valid")), lead=("received_at",)))
+    month = F.trunc(F.col("received_at").cast("date"), "month")
+    return monitoring.input_drift(validation.enforce_schema(records, lead=["received_at"]), _model(spark, data_dir), month)
+
+
+def audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded prediction scored again from its stored input and model version."""
+    inputs, outputs, traces = (read_table(prepare(spark), data_dir, n) for n in serving.AUDIT_TABLES)
+    path = work_dir(spark, "decoded_inputs", fresh=True)
+    replay.decoded_inputs(inputs).write.parquet(path)
+    return replay.replay(traces, spark.read.parquet(path), outputs, read_table(spark, data_dir, "model_coefficients"))
+
+
 # ---------------------------------------------------------------- models
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +41,43 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+#: How uploads are written: quotes are doubled, an empty field is null and "" an empty text.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0", "columnPruning": False,
+               "columnNameOfCorruptRecord": "damaged_line"}
+
+
+def declared(df: DataFrame, name: str) -> DataFrame:
+    """An extract's columns by name: the declared ones first, then any others, all as text.
+
+    A declared column that the input lacks is null, unless it stands there in another known spelling.
+    """
+    spellings = {s: set(group) for group in schemas.EXTRACT_SPELLINGS.values() for s in group}
+    wanted = [f.name for f in schemas.text_schema(schemas.EXTRACT_COLUMNS[name]).fields if f.name != schemas.EXTRACT_KEYS[name]]
+    lacking = [c for c in wanted if not spellings.get(c, {c}) & set(df.columns)]
+    order = [c for c in schemas.EXTRACT_COLUMNS[name] if c in df.columns]
+    order += [c for c in df.columns if c not in order]
+    return df.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in order), *(F.lit(None).cast("string").alias(c) for c in lacking))
+
+
+def read_csv(spark: SparkSession, path: str, damaged: bool = False) -> DataFrame:
+    """CSV files with a header as plain text, columns by name.
+
+    A line with fewer or more fields than the header is damaged. Such lines are left out, or
+    with ``damaged`` become rows whose column ``damaged_line`` holds their text.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE" if damaged else "DROPMALFORMED")
+    return reader.schema(schemas.text_schema([*header, "damaged_line"] if damaged else header)).csv(path)
+
+
 def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw extract with its declared all-text schema.
+    """Read one raw extract with its declared all-text schema, by column name.
 
-    Known columns present in the file are read as text; unknown ones are kept
-    as text too, so later cleaners can tolerate renamed layouts.
+    Damaged lines of CSV files are left out; :func:`load_uploads` keeps them.
     """
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        df = spark.read.parquet(path)
-    return df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+        return declared(read_csv(spark, path), name)
+    return declared(spark.read.parquet(path), name)
 
 
 def read_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet",
@@ -116,3 +144,20 @@ def persist_extracts(frames: dict[str, DataFrame], out_dir: str) -> dict[str, st
         df.write.parquet(path)
         written[name] = path
     return written
+
+
+def load_uploads(spark: SparkSession, folder: str, out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Read the three extracts from CSV files and write them, damaged lines apart.
+
+    Returns the extracts and the table of rejects (extract, damaged_line), which are written
+    under ``out_dir``. Fails before it writes anything if a file or key column is missing.
+    """
+    read_extracts(spark, folder, "csv")
+    frames, rejects = {}, []
+    for name in schemas.EXTRACT_KEYS:
+        read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", damaged=True).write.parquet(f"{out_dir}/parsed/{name}")
+        parsed = spark.read.parquet(f"{out_dir}/parsed/{name}")
+        frames[name] = declared(parsed.where("damaged_line is null").drop("damaged_line"), name)
+        rejects.append(parsed.where("damaged_line is not null").select(F.lit(name).alias("extract"), "damaged_line"))
+    reduce(DataFrame.unionByName, rejects).write.parquet(f"{out_dir}/rejects")
+    return frames, spark.read.parquet(f"{out_dir}/rejects")
