@@ -3,6 +3,8 @@
 import random
 import re
 
+import regex
+
 from turnstile.llm.license_rules import LICENCES, MARKERS, rules
 from turnstile.llm.license_scan import scan_licenses
 
@@ -47,10 +49,49 @@ def test_rules_resolve_overlaps(spark):
     assert [[(d.label, d.start, d.end) for d in got[i].licenses] for i in range(len(texts))] == list(texts.values())
 
 
+def test_everyday_notices(spark):
+    texts = {
+        "This program is released under the GPL.": "gpl",
+        "Licensed under MIT.": "mit",
+        "Licensed under the Apache-2.0 terms": "apache-2.0",
+        "This work is licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) AND ISC": "bsd-3-clause,gpl-2.0,isc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided": "bsd",
+        "name: x\nlicense: MIT": "mit",
+        "Open Source License mit vielen Rechten": "",
+        "License terms were published by MIT or ruby users": "",
+    }
+    got = scan(spark, list(texts))
+    assert {text: got[i].labels for i, text in enumerate(texts)} == texts
+
+
+def test_overlaps_are_settled_as_in_plain_python(spark):
+    """Matches of all rules, found and settled one by one."""
+    patterns = [(r, regex.compile(f" (?:{r.pattern})(?= )")) for r in rules()]
+    rng = random.Random(2)
+    parts = ["Licensed under the", "GPL", "version 2", "or later", "Apache License", "2.0", "GNU Lesser General Public License", "MIT", "License", "BSD-3-Clause",
+             "SPDX-License-Identifier:", "OR", "www.gnu.org/licenses/gpl-3.0", "Creative Commons Attribution", "NonCommercial", "4.0", "and some words"]
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(2, 14))) for _ in range(150)]
+    got = scan(spark, texts)
+    for i, text in enumerate(texts):
+        words = " " + " ".join(WORD.findall(text.lower())) + " "
+        spans = sorted((words[:m.start()].count(" "), -words[:m.end()].count(" "), r.priority, r.label)
+                       for r, pattern in patterns if r.keyword in words for m in pattern.finditer(words))
+        kept = []
+        for span in spans:
+            if not kept or span[0] >= -kept[-1][1]:
+                kept.append(span)
+            elif span[1] < kept[-1][1] and span[2] < kept[-1][2]:
+                kept[-1] = span
+        assert [(d.label, d.start, d.end) for d in got[i].licenses] == [(label, start, -back) for start, back, _, label in kept], text
+
+
 def test_every_rule_needs_its_keyword_and_a_marker():
     assert len(rules()) > 250
     for rule in rules():
-        assert re.compile(rule.pattern)
+        assert regex.compile(rule.pattern)
         assert rule.keyword in re.sub(r"\[sc\]", "s", rule.pattern) or rule.keyword == "license"
         plain = rule.pattern.replace("[sc]", "s")
         assert any(m in plain for m in MARKERS), rule

@@ -57,6 +57,7 @@ LICENCES = [
     ("gpl-2.0", "general", f"(?:gnu )?general public {L}{V} v?2(?: 0)?", None, None),
     ("gpl-3.0", "gpl", f"(?:gnu )?gpl(?:v3|{V} v?3(?: 0)?)", "gpl 3 0(?: only| or later)?", "gnu org licenses gpl(?: 3 0)?"),
     ("gpl-3.0", "general", f"(?:gnu )?general public {L}{V} v?3(?: 0)?", None, None),
+    ("gpl", "gpl", "(?:gnu )?gpl", None, None),
     ("gpl", "general", f"(?:gnu )?general public {L}(?: as published by the free software foundation)?", None, None),
     ("hpnd", "historical", f"historical permission notice and disclaimer(?: {L})", "hpnd", "opensource org licenses hpnd"),
     ("ipl-1.0", "ibm", f"ibm public {L}(?:{V} v?1(?: 0)?)?", "ipl 1 0", "opensource org licenses ipl 1 0"),
@@ -102,9 +103,22 @@ LICENCES = [
     ("zpl-2.1", "zope", f"zope public {L}(?:{V} v?2(?: 1)?)?", "zpl 2 1", "opensource org licenses zpl 2 1"),
 ]
 
+#: How the licences' own texts begin: label, keyword, pattern.
+TEXTS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "hereby granted", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("zlib", "arising from the use of this software", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+]
+
+#: Identifiers that are also ordinary words. After "license" they count only where a notice ends.
+ORDINARY = ("mit", "ruby", "vim")
+ENDING = "(?= $| (?:copyright|version|authors?|homepage|see) )"
+
 #: Every signature holds one of these; a text without any of them cites no licence.
 MARKERS = ("licens", "licenc", "spdx", "gpl", "wtfpl", "public domain", "publicdomain", "creative commons", "permission notice",
-           "mulan", "mariadb com", "eclipse org", "mozilla org", "sil org", "boost org", "w3 org", "latex project org", "php net")
+           "hereby granted", "source and binary forms", "arising from the use of this software", "mulan", "mariadb com", "eclipse org", "mozilla org", "sil org", "boost org", "w3 org", "latex project org", "php net")
 
 
 class Rule(NamedTuple):
@@ -117,13 +131,17 @@ class Rule(NamedTuple):
 
 def rules() -> list[Rule]:
     """All signatures, the most telling way to cite a licence first."""
-    grant = ("(?:(?:re ?)?licen[sc]ed|released|distributed|available|published|provided|covered|use|copy)"
-             "(?: to you)? (?:under|by)(?: the)?(?: terms of)?(?: the)?")
-    found = []
+    granted = "(?:(?:re ?)?licen[sc]ed|released|distributed|available|published|provided|covered|use|copy)(?: to you)?"
+    grant, under = (f"{granted} {by}(?: the)?(?: terms of)?(?: the)?" for by in ("(?:under|by)", "under"))
+    found = [Rule(label, keyword, pattern, 1, 0.95) for label, keyword, pattern in TEXTS]
     for label, keyword, name, spdx, address in LICENCES:
         if spdx:
             found.append(Rule(label, "spdx", f"spdx license identifier {spdx}", 1, 1.0))
-            found.append(Rule(label, "license", f"license(?: expression)? {spdx}", 4, 0.7))
+            # Further licences of an expression such as "MIT OR Apache-2.0".
+            joined = f"(?:or|and) {spdx}"
+            found.append(Rule(label, "spdx", f"{joined}(?<=spdx license identifier .{{2,60}}{joined})", 1, 1.0))
+            found.append(Rule(label, "license", f"license(?: expression)? {spdx}{ENDING if spdx in ORDINARY else ''}", 4, 0.7))
+            found.append(Rule(label, "under", f"{under} {spdx}", 2, 0.9))
         found.append(Rule(label, keyword, f"{grant} {name}", 2, 0.95))
         if address:
             found.append(Rule(label, address.split(" ")[0], f"(?:https? )?(?:www )?{address}", 3, 0.9))
