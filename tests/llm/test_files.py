@@ -78,3 +78,11 @@ def test_archives_of_an_empty_table(spark, tmp_path):
     path = str(tmp_path / "warc")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_files_are_read_in_the_order_in_which_they_were_written(spark):
+    from turnstile.llm.raw_files import written_order
+
+    names = [f"part-{p:05d}-5f0c-c1e2-{c}-c{n:03d}.txt" for p, c, n in ((2, "ab", 7), (2, "ab", 999), (2, "ab", 1000), (99999, "a", 0), (100000, "a", 0))]
+    rows = spark.createDataFrame([(n,) for n in reversed(names)], "name string")
+    assert [r["name"] for r in rows.orderBy(*written_order("name")).collect()] == names

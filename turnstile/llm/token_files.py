@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from turnstile.llm import simple8b
 from turnstile.llm.common import saved
 from turnstile.llm.part_cache import PartCache
-from turnstile.llm.raw_files import read_files, write_records
+from turnstile.llm.raw_files import read_files, write_records, written_order
 
 MAGIC = b"S8B1"
 HEADER = struct.Struct("<4sIQQ")
@@ -143,6 +143,6 @@ def read_token_files(spark: SparkSession, path: str, summary, schema: str) -> Da
     found = read_files(spark, path).mapInPandas(read, f"name string, doc_id long, within long, n_tokens long, {schema}")
     found = saved(found, "token-files-read")
     totals = found.groupBy("name").agg(F.sum("n_tokens").alias("total"))
-    before = F.coalesce(F.sum("total").over(Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(F.sum("total").over(Window.orderBy(*written_order("name")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return found.join(F.broadcast(totals.select("name", before.alias("before"))), "name").select(
         "doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", *names)
