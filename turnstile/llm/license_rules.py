@@ -141,7 +141,8 @@ def rules() -> list[Rule]:
             joined = f"(?:or|and) {spdx}"
             found.append(Rule(label, "spdx", f"{joined}(?<=spdx license identifier .{{2,60}}{joined})", 1, 1.0))
             found.append(Rule(label, "license", f"license(?: expression)? {spdx}{ENDING if spdx in ORDINARY else ''}", 4, 0.7))
-            found.append(Rule(label, "under", f"{under} {spdx}", 2, 0.9))
+            first = spdx.split(" ")[0]
+            found.append(Rule(label, first if first.isalnum() else "under", f"{under} {spdx}", 2, 0.9))
         found.append(Rule(label, keyword, f"{grant} {name}", 2, 0.95))
         if address:
             found.append(Rule(label, address.split(" ")[0], f"(?:https? )?(?:www )?{address}", 3, 0.9))
