@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.scoring import rounded_text
+from turnstile.functions.scoring import risk_band_buffered, rounded_text, sigmoid
 from turnstile.sources.models import LogisticModel
 
 
@@ -128,3 +128,28 @@ def waterfall_steps(attr: DataFrame, k: int = 9, id_col: str = "id_employee") ->
     return with_cum.select(F.col(id_col), F.inline("s"), "base_value").select(
         id_col, "step", "feature", "contribution", "cumulative", "base_value"
     )
+
+
+def _factor_shifts(old: LogisticModel, new: LogisticModel, resolve: Callable[[str], Column]) -> Column:
+    """(factor, shift) of each input column of either model: its part of the new log-odds less that of the old."""
+    parts: dict[str, list[Column]] = {"intercept": [F.lit(new.intercept - old.intercept)]}
+    for model, sign in ((old, -1.0), (new, 1.0)):
+        terms = [*model.numeric, *model.categorical]
+        for term, (_, x, w) in zip(terms, model.encoded(resolve), strict=True):
+            parts.setdefault(term.source, []).append(F.lit(sign * w) * x)
+    return F.array(*(F.struct(F.lit(f).alias("factor"), sum(p[1:], p[0]).alias("shift")) for f, p in parts.items()))
+
+
+def model_switch(employees: DataFrame, old: LogisticModel, new: LogisticModel, resolve: Callable[[str], Column],
+                 threshold: float = 0.5, id_col: str = "id_employee") -> DataFrame:
+    """How each employee's risk changes from one model to another, and the input column behind most of it.
+
+    All categories of a text column count as one factor. Employees whom one of the models can't score are left out.
+    """
+    scored = employees.select(id_col, old.linear_predictor(resolve).alias("old_z"), new.linear_predictor(resolve).alias("new_z"),
+                              _factor_shifts(old, new, resolve).alias("shifts")).where("old_z is not null and new_z is not null and not isnan(old_z + new_z)")
+    largest = F.array_min(F.transform("shifts", lambda s: F.struct((-F.abs(s["shift"])).alias("k"), s["factor"].alias("factor"), s["shift"].alias("shift"))))
+    out = scored.select(id_col, sigmoid(F.col("old_z")).alias("old_probability"), sigmoid(F.col("new_z")).alias("new_probability"), largest.alias("main"))
+    return out.select(id_col, "old_probability", "new_probability", risk_band_buffered(F.col("old_probability"), threshold).alias("old_category"),
+                      risk_band_buffered(F.col("new_probability"), threshold).alias("new_category"),
+                      F.col("main.factor").alias("main_factor"), F.col("main.shift").alias("main_shift"))

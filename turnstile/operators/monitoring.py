@@ -43,8 +43,8 @@ def input_drift(records: DataFrame, model: LogisticModel, month: Column) -> Data
 
 
 @F.pandas_udf(T.StringType())
-def department_name(texts: pd.Series) -> pd.Series:
-    """A department as it is shown: trimmed, in lower case and composed characters; blank ones are unknown."""
+def group_name(texts: pd.Series) -> pd.Series:
+    """A department or other category as it is shown: trimmed, in lower case and composed characters; blank ones are unknown."""
     return texts.map(lambda x: normalize("NFC", (x or "").strip(" \t").lower()) or "unknown")
 
 
@@ -66,7 +66,7 @@ def turnover_factors(attributed: DataFrame, model: LogisticModel, department: st
     sums = rows.groupBy("stored").agg(
         F.count(F.lit(1)).alias("employees"), *(F.sum(F.abs(F.col("factor")[i])).alias(f"size{i}") for i in range(len(factors))),
         *(F.sum(F.col("factor")[i]).alias(f"push{i}") for i in range(len(factors))))
-    long = sums.select(department_name("stored").alias("department"), "employees", F.inline(F.array(*(
+    long = sums.select(group_name("stored").alias("department"), "employees", F.inline(F.array(*(
         F.struct(F.lit(f).alias("factor"), F.col(f"size{i}").alias("size"), F.col(f"push{i}").alias("push")) for i, f in enumerate(factors)))))
     found = long.groupingSets([["factor"], ["factor", "department"]], "factor", "department").agg(
         F.grouping("department").alias("whole"), F.sum("employees").alias("employees"), F.sum("size").alias("size"), F.sum("push").alias("push"))

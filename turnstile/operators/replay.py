@@ -35,14 +35,19 @@ def _score(numbers: Column, texts: Column) -> Column:
     return F.aggregate("terms", F.col("intercept"), add)
 
 
-def decoded_inputs(inputs: DataFrame) -> DataFrame:
-    """Recorded inputs as rows of the serving schema; ``is_record`` tells whether they hold a JSON object.
+def recorded_fields(inputs: DataFrame) -> DataFrame:
+    """Recorded inputs with their fields parsed like those of requests; other columns stay.
 
     Some were encoded twice: JSON text within a JSON string.
     """
     value = F.expr("try_parse_json(features)")
     inner = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).otherwise(F.col("features"))
-    parsed = parse_records(inputs.select("input_id", inner.alias("record")))
+    return parse_records(inputs.withColumn("record", inner).drop("features"))
+
+
+def decoded_inputs(inputs: DataFrame) -> DataFrame:
+    """Recorded inputs as rows of the serving schema; ``is_record`` tells whether they hold a JSON object."""
+    parsed = recorded_fields(inputs.select("input_id", "features"))
     is_object = F.coalesce(F.schema_of_variant(F.expr("try_parse_json(record)")).startswith("OBJECT"), F.lit(False))
     lead = ("input_id", "is_record")
     return enforce_schema(request_features(clean_raw_input(parsed.withColumn("is_record", is_object), lead=lead)), lead=list(lead))

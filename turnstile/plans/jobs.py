@@ -18,7 +18,7 @@ from turnstile.functions.features import improvement_evaluation as _impr
 from turnstile.functions.features import total_satisfaction as _tsat
 from turnstile.functions.features import work_mobility as _wmob
 from turnstile.functions import scoring as sc
-from turnstile.operators import cleaning, explain, metrics, monitoring, replay, store as store_ops, validation
+from turnstile.operators import cleaning, explain, metrics, monitoring, replay, segments, store as store_ops, trail as trails, validation
 from turnstile.operators.audit import employee_history as _history
 from turnstile.operators.audit import integrity_report as _integrity
 from turnstile.operators.audit import prediction_lineage as _lineage
@@ -30,7 +30,7 @@ from turnstile.operators.scoring import add_scores, score_current
 from turnstile.operators.serving import clean_raw_input as _clean_raw
 from turnstile.operators.serving import record_id, request_features
 from turnstile.plans import serving
-from turnstile.session import prepare, work_dir
+from turnstile.session import checkpoint_root, prepare, work_dir
 from turnstile.sources import requests as rq
 from turnstile.sources.bucket_store import BucketStore
 from turnstile.sources.models import LogisticModel, expected_columns, load_model_table, save_model_table
@@ -565,22 +565,75 @@ def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions").select(*schemas.PREDICTION_COLUMNS)
 
 
-def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append an input, an output and a trace per scored record; return the new traces."""
+def _audited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Score the request log and append to the audit trail: the new rows, and the whole trail by table."""
     prepare(spark)
     model = _model(spark, data_dir)
-    existing = {n: read_table(spark, data_dir, n) for n in serving.AUDIT_TABLES}
     out = work_dir(spark, "audit", fresh=True)
     result = serving.score_log(_log(spark, data_dir), model, f"{out}/validated")
     rows = serving.audit_rows(result.scored, model.version).checkpoint()
     serving.write_audit(rows, out, "batch", _now())
-    traces = serving.read_audit_table(spark, existing["prediction_traces"], f"{out}/prediction_traces")
-    new = traces.join(rows.select("trace_id"), "trace_id", "left_semi")
-    ret = new.select("trace_id").join(rows, "trace_id").select(
+    return rows, {n: serving.read_audit_table(spark, read_table(spark, data_dir, n), f"{out}/{n}") for n in serving.AUDIT_TABLES}
+
+
+def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append an input, an output and a trace per scored record; return the new traces."""
+    rows, trail = _audited(spark, data_dir)
+    new = trail["prediction_traces"].join(rows.select("trace_id"), "trace_id", "left_semi")
+    return new.select("trace_id").join(rows, "trace_id").select(
         "trace_id", "input_id", "output_id", "id_employee", "features", "prediction_proba", "risk_category",
         "prediction_label", "log_odds", "model_version", "prediction_source",
     )
-    return ret
+
+
+def client_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who asked for predictions, over the audit trail with the request log's own predictions added."""
+    _, trail = _audited(spark, data_dir)
+    return trails.client_usage(trail["prediction_traces"], trail["model_inputs"], trail["model_outputs"])
+
+
+def _trail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    inputs, outputs, traces = (read_table(prepare(spark), data_dir, n) for n in serving.AUDIT_TABLES)
+    return traces, inputs, outputs
+
+
+def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded predictions against who really left, per model version."""
+    return trails.prediction_outcomes(*_trail(spark, data_dir), _extracts(spark, data_dir)[2])
+
+
+def rising_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose risk band rose with their latest prediction, and what changed since the one before."""
+    checkpoint_root(spark)
+    return trails.rising_risk(*_trail(spark, data_dir))
+
+
+def erase_former_employees(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Write the store and the audit trail anew without employees who left (or those given), and count what went."""
+    traces, inputs, outputs = _trail(spark, data_dir)
+    store = _store(spark, data_dir)
+    gone = trails.survey_outcomes(_extracts(spark, data_dir)[2]).where("left").select("id_employee") if ids is None else (
+        spark.createDataFrame([(i,) for i in sorted(set(ids))], "id_employee long"))
+    out = work_dir(spark, "erased", fresh=True)
+    before = {"employee_store": store, "model_inputs": inputs, "model_outputs": outputs, "prediction_traces": traces}
+    counts = []
+    for name, kept in trails.without_employees(gone, store, inputs, outputs, traces).items():
+        kept.write.parquet(f"{out}/{name}")
+        rows, left = before[name].count(), spark.read.parquet(f"{out}/{name}").count()
+        counts.append((name, rows, rows - left, left))
+    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_removed long, rows_after long")
+
+
+def turnover_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which circumstances, alone and in pairs, go with people really leaving."""
+    checkpoint_root(spark)
+    return segments.turnover_segments(merged(spark, data_dir))
+
+
+def model_switch_impact(spark: SparkSession, data_dir: str, old: str = "lr-2025.06", new: str = MODEL_VERSION) -> DataFrame:
+    """How each current employee's risk changes between two model versions, and which factor causes most of it."""
+    current = store_ops.latest_rows(_store(spark, data_dir))
+    return explain.model_switch(current, _model(spark, data_dir, old), _model(spark, data_dir, new), store_ops.store_model_input)
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -892,7 +892,73 @@ SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC_INPUTS)},
 FROM ({PREPARE_FEATURES_SQL})
 """
 
+_LEFT = f"""SELECT {_key('code_sondage')} AS id_employee, max(CASE WHEN {_TARGET} = 1 THEN 1 ELSE 0 END) AS has_left
+  FROM extrait_sondage GROUP BY 1 HAVING {_key('code_sondage')} IS NOT NULL"""
+
+PREDICTION_OUTCOMES_SQL = f"""
+WITH survey AS ({_LEFT}),
+last AS (
+  SELECT t.model_version, i.id_employee, o.prediction_label = 'Leave' AS leave, o.prediction_proba AS p
+  FROM prediction_traces t JOIN model_inputs i USING (input_id) JOIN model_outputs o USING (output_id)
+  QUALIFY row_number() OVER (PARTITION BY t.model_version, i.id_employee ORDER BY t.created_at DESC, t.trace_id DESC) = 1
+),
+cells AS (
+  SELECT model_version, count(*) AS employees, count(*) FILTER (has_left IS NULL) AS unknown,
+         count(*) FILTER (NOT leave AND has_left = 0) AS tn, count(*) FILTER (leave AND has_left = 0) AS fp,
+         count(*) FILTER (NOT leave AND has_left = 1) AS fn, count(*) FILTER (leave AND has_left = 1) AS tp,
+         avg(p) FILTER (has_left IS NOT NULL) AS mean_probability, CAST(avg(has_left) AS DOUBLE) AS leave_rate
+  FROM last LEFT JOIN survey USING (id_employee) GROUP BY model_version
+)
+SELECT model_version, employees, unknown, tn, fp, fn, tp, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+       coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall, mean_probability, leave_rate FROM cells
+"""
+
+ERASE_FORMER_EMPLOYEES_SQL = f"""
+WITH gone AS (SELECT id_employee FROM ({_LEFT}) WHERE has_left = 1),
+i AS (SELECT input_id, id_employee IN (FROM gone) AS removed FROM model_inputs),
+t AS (SELECT output_id, coalesce(i.removed, false) AS removed FROM prediction_traces LEFT JOIN i USING (input_id)),
+o AS (SELECT coalesce((SELECT bool_and(t.removed) FROM t WHERE t.output_id = m.output_id), false) AS removed FROM model_outputs m),
+counts AS (
+  SELECT 'employee_store' AS table_name, id_employee IN (FROM gone) AS removed FROM employee_store
+  UNION ALL SELECT 'model_inputs', removed FROM i UNION ALL SELECT 'model_outputs', removed FROM o
+  UNION ALL SELECT 'prediction_traces', removed FROM t
+)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (removed) AS rows_removed, count(*) FILTER (NOT removed) AS rows_after
+FROM counts GROUP BY table_name
+"""
+
+_FACTORS = sorted({*_EVAL_OUT, *_SIRH_OUT, *_SONDAGE_OUT} - {"id_employee", "a_quitte_l_entreprise"})
+_TEXT_FACTORS = {"statut_marital", "departement", "poste", "domaine_etude", "frequence_deplacement"}
+
+TURNOVER_SEGMENTS_SQL = f"""
+WITH people AS (SELECT *, row_number() OVER () AS r FROM ({MERGE_EXTRACTS_SQL}) WHERE a_quitte_l_entreprise IS NOT NULL),
+numbers AS (
+  {" UNION ALL ".join(f"SELECT r, '{c}' AS factor, CAST({c} AS DOUBLE) AS x FROM people" for c in _FACTORS if c not in _TEXT_FACTORS)}
+),
+upto AS (SELECT factor, x, sum(count(*)) OVER (PARTITION BY factor ORDER BY x) AS n, sum(count(*)) OVER (PARTITION BY factor) AS whole
+         FROM numbers WHERE x IS NOT NULL GROUP BY factor, x),
+cuts AS (SELECT factor, i, min(x) AS cut FROM upto, range(1, 10) t(i) WHERE 10 * n >= i * whole GROUP BY factor, i),
+tenths AS (SELECT factor, x, 1 + count(*) FILTER (cut < x) AS tenth FROM (SELECT DISTINCT factor, x FROM numbers) JOIN cuts USING (factor) GROUP BY factor, x),
+grouped AS (
+  SELECT r, factor, CASE WHEN x IS NULL THEN 'unknown' ELSE CAST(tenth AS VARCHAR) END AS g FROM numbers LEFT JOIN tenths USING (factor, x)
+  UNION ALL
+  {" UNION ALL ".join(f"SELECT r, '{c}', coalesce(nullif(nfc_normalize(lower(trim({c}, ' 	'))), ''), 'unknown') FROM people" for c in sorted(_TEXT_FACTORS))}
+),
+members AS (SELECT grouped.*, CASE WHEN a_quitte_l_entreprise = 1 THEN 1 ELSE 0 END AS gone FROM grouped JOIN people USING (r)),
+segments AS (
+  SELECT factor AS factor_a, g AS group_a, NULL AS factor_b, NULL AS group_b, gone FROM members
+  UNION ALL
+  SELECT a.factor, a.g, b.factor, b.g, a.gone FROM members a JOIN members b ON a.r = b.r AND a.factor < b.factor
+)
+SELECT factor_a, group_a, factor_b, group_b, count(*) AS employees, CAST(sum(gone) AS BIGINT) AS leavers, avg(gone) AS leave_rate,
+       avg(gone) / nullif((SELECT avg(CASE WHEN a_quitte_l_entreprise = 1 THEN 1 ELSE 0 END) FROM people), 0) AS lift
+FROM segments GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "prediction_outcomes": PREDICTION_OUTCOMES_SQL,
+    "erase_former_employees": ERASE_FORMER_EMPLOYEES_SQL,
+    "turnover_segments": TURNOVER_SEGMENTS_SQL,
     "standard_scale": STANDARD_SCALE_SQL,
     "one_hot_encode": ONE_HOT_ENCODE_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,
