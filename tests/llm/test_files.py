@@ -1,5 +1,6 @@
 """Token files and web archives: exact round trips over rows made up for the tests."""
 
+import gzip
 import os
 import random
 import zlib
@@ -74,6 +75,23 @@ def test_archives_store_a_payload_once(spark, tmp_path):
     assert len({r.payload_digest for r in rows if r.page_id in (3, 5, 9)}) == 1
 
 
+def test_archives_are_cut_by_bytes_and_read_from_any_record(spark, tmp_path):
+    rng = random.Random(8)
+    pages = [(i, f"http://a/{i}", "".join(rng.choices("abcdefgh<> ", k=3000))) for i in range(40)] + [(99, "http://a/99", "long " * 3_600_000)]
+    path = str(tmp_path / "warc")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, file_bytes=10_000)
+    rows = warc.read_archives(spark, path).collect()
+    assert {r.page_id: r.payload.decode() for r in rows} == {i: html for i, _, html in pages}
+    assert len({r.file for r in rows}) > 5
+    for r in rows:
+        content = open(r.file.removeprefix("file:"), "rb").read()
+        assert len(content) < 10_000 or r.page_id == 99
+        fields, block, after = warc.record_at(content, r.offset)
+        assert fields["WARC-Record-ID"] == f"<urn:page:{r.page_id}>" and block.endswith(r.payload) and after > r.offset
+        whole = gzip.decompress(content)
+        assert whole.startswith(b"WARC/1.1") and whole.endswith(b"\r\n\r\n")
+
+
 def test_archives_of_an_empty_table(spark, tmp_path):
     path = str(tmp_path / "warc")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)

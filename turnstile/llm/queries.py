@@ -76,7 +76,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC files that store a payload once, and read them back."""
     path = work_dir(spark, "llm", "archives", fresh=True)
     warc.write_archives(table(spark, folder, "pages"), path)
-    return warc.read_archives(spark, path, payload=False).drop("url")
+    return warc.read_archives(spark, path, payload=False).drop("url", "file", "offset")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

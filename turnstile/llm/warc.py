@@ -17,13 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.common import saved
-from turnstile.llm.raw_files import read_files, write_records
 
 LINE = "\r\n"
 TERMINATOR = LINE * 2
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
-RECORDS_PER_FILE = 4000
+#: Bytes of compressed records in a file, unless a single record is longer; the reader holds one file at a time.
+FILE_BYTES = 32 << 20
+MEMBER_BYTES = (1 << 24) - 1
+#: Bytes handed to the decompressor at a time, and of payloads put into one batch of rows.
+READ_BYTES = 1 << 14
+BATCH_BYTES = 16 << 20
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
@@ -59,8 +63,18 @@ def _record(date: str) -> Column:
     return F.concat(F.concat_ws(LINE, *fields), F.lit(TERMINATOR), http, F.when(revisit, "").otherwise(F.col("html")))
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100) -> None:
-    """Write one record per page to new gzipped WARC files.
+def _zipped(record: bytes) -> bytes:
+    """A record as gzip members, without the zero byte at the end."""
+    members = []
+    for at in range(0, len(record), MEMBER_BYTES):
+        packer = zlib.compressobj(wbits=31)
+        members.append(packer.compress(record[at:at + MEMBER_BYTES]) + packer.flush())
+    return b"".join(members)[:-1]
+
+
+def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100,
+                   file_bytes: int = FILE_BYTES) -> None:
+    """Write one record per page to new gzipped WARC files of about ``file_bytes`` at most.
 
     ``pages`` has page_id, url and html; other columns are ignored. A null html
     is an empty payload, a null address becomes ``about:blank``, and rows with a
@@ -69,22 +83,53 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     pages = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     revisits = saved(resolve_revisits(pages, least_bytes), "revisits").distinct()
     pages = pages.withColumn("digest", F.sha2("html", 256)).join(revisits, ["page_id", "digest"], "left")
-    write_records(pages.select(_record(date).alias("record")), "record", path, TERMINATOR, RECORDS_PER_FILE, "gzip")
-
 
-def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content block of each record of an archive."""
-    at = 0
-    while at < len(content):
-        end = content.index(TERMINATOR.encode(), at)
-        lines = content[at:end].decode().split(LINE)
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        start = end + len(TERMINATOR)
-        at = start + int(fields["Content-Length"])
-        yield fields, content[start:at]
-        at += len(TERMINATOR)
+    def members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        volume, size = 0, 0
+        for frame in frames:
+            zipped, volumes = [_zipped(bytes(record) + TERMINATOR.encode()) for record in frame["record"]], []
+            for member in zipped:
+                if size and size + len(member) > file_bytes:
+                    volume, size = volume + 1, 0
+                size += len(member)
+                volumes.append(volume)
+            yield pd.DataFrame({"member": zipped, "volume": volumes})
+
+    zipped = pages.select(_record(date).cast("binary").alias("record")).mapInPandas(members, "member binary, volume int")
+    zipped.select(F.col("member").cast("string"), "volume").write.partitionBy("volume").option("lineSep", "\0").text(path)
+
+
+def _member(content: memoryview, at: int) -> tuple[bytes, int]:
+    """What the gzip member at a position holds, and where the next one starts."""
+    unpacker, parts = zlib.decompressobj(wbits=31), []
+    while not unpacker.eof:
+        piece = content[at:at + READ_BYTES]
+        if not piece:
+            raise ValueError("the archive ends within a record")
+        parts.append(unpacker.decompress(piece))
+        at += len(piece) - len(unpacker.unused_data)
+    return b"".join(parts), at
+
+
+def record_at(content: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
+    """Header fields and content block of the record at a position of an archive, and the position of the next."""
+    view, record, end = memoryview(content), b"", -1
+    while end < 0:
+        more, at = _member(view, at)
+        record += more
+        end = record.find(TERMINATOR.encode())
+    lines = record[:end].decode().split(LINE)
+    if not lines[0].startswith("WARC/"):
+        raise ValueError("no record at this position")
+    fields = dict(line.split(": ", 1) for line in lines[1:])
+    start = end + len(TERMINATOR)
+    stop, parts = start + int(fields["Content-Length"]), [record]
+    size = len(record)
+    while size < stop + len(TERMINATOR):
+        more, at = _member(view, at)
+        parts.append(more)
+        size += len(more)
+    return fields, b"".join(parts)[start:stop], at
 
 
 def _page(fields: dict[str, str], block: bytes) -> tuple:
@@ -102,16 +147,30 @@ def _page(fields: dict[str, str], block: bytes) -> tuple:
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
     """Read archives back, one row per record, checking each stored payload.
 
-    Returns page_id, url, payload_bytes, payload_digest, record_type, refers_to
-    and, if asked for, the payload (null for revisits).
+    Returns page_id, url, payload_bytes, payload_digest, record_type, refers_to,
+    the record's place (``file`` and ``offset``, for :func:`record_at`) and, if
+    asked for, the payload (null for revisits).
     """
-    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"][:6 + payload]
+    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload", "file", "offset"]
+
+    def rows(found: list[tuple]) -> pd.DataFrame:
+        frame = pd.DataFrame(found, columns=columns).astype({"refers_to": "Int64"})
+        return frame if payload else frame.drop(columns="payload")
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for content in frame["content"]:
-                rows = [_page(*record)[:6 + payload] for record in records(zlib.decompress(content, wbits=31))]
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
-
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return read_files(spark, path).mapInPandas(read, schema + ", payload binary" * payload)
+            for file, content in zip(frame["path"], frame["content"]):
+                found, size, at = [], 0, 0
+                while at < len(content):
+                    fields, block, after = record_at(content, at)
+                    page = _page(fields, block)
+                    found.append((*(page if payload else (*page[:6], None)), file, at))
+                    size, at = size + len(block) * payload, after
+                    if size > BATCH_BYTES:
+                        yield rows(found)
+                        found, size = [], 0
+                yield rows(found)
+
+    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, offset long"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+    return files.mapInPandas(read, schema + ", payload binary" * payload)
