@@ -73,7 +73,9 @@ def test_simhash_of_an_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_vector_links_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [4096, 5])
+def test_vector_links_match_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block_rows)  # the small one splits buckets and large groups
     rng = np.random.default_rng(3)
     rows = []
     for _ in range(25):
@@ -98,3 +100,14 @@ def test_vector_links_match_brute_force(spark):
     assert {i: r.n_links for i, r in got.items()} == count
     assert {i: r.component_id for i, r in got.items()} == root
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+
+
+def test_vector_links_of_an_empty_table(spark):
+    assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_more_rows_get_more_planes_and_tables():
+    small, large = embedding_dedup.plan(5000, 0.98, 1e-5), embedding_dedup.plan(10**9, 0.98, 1e-5)
+    assert small[0] == 8 and large[0] == 16 and small[1] < large[1] < 40
+    for bits, tables, limit in (small, large):
+        assert (1 - (1 - 0.0638) ** bits) ** tables < 1.1e-5 and limit < bits * tables / 3

@@ -24,13 +24,16 @@ def dealt(rows: DataFrame, keys: list[str], unit: str, most: int = 4096) -> Data
     ``part_high`` and ``part_own``. Blocks of one row are left out.
     """
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("block_size")).where("block_size > 1")
-    rows = rows.join(sizes, keys).withColumn("parts", F.ceil(F.col("block_size") / most).cast("int"))
+    return spread(rows.join(sizes, keys).withColumn("parts", F.ceil(F.col("block_size") / most).cast("int")).drop("block_size"), keys, unit)
+
+
+def spread(rows: DataFrame, keys: list[str], unit: str) -> DataFrame:
+    """Deal out blocks cut into as many parts as the column ``parts`` says, as :func:`dealt` does."""
     rows = rows.withColumn("part_own", F.expr(f"cast(pmod(xxhash64({unit}), parts) as int)"))
     rows = rows.withColumn("part_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.withColumn("part_low", F.least("part_own", "part_other"))
     rows = rows.withColumn("part_high", F.greatest("part_own", "part_other"))
-    return (rows.drop("part_other", "parts", "block_size")
-            .repartition(*keys, *PLACE).sortWithinPartitions(*keys, *PLACE))
+    return rows.drop("part_other", "parts").repartition(*keys, *PLACE).sortWithinPartitions(*keys, *PLACE)
 
 
 def whole_runs(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
