@@ -29,7 +29,7 @@ from turnstile.operators.ranking import with_row_index
 from turnstile.operators.scoring import add_scores, score_current
 from turnstile.operators.serving import clean_raw_input as _clean_raw
 from turnstile.operators.serving import record_id, request_features
-from turnstile.plans import serving
+from turnstile.plans import history, serving
 from turnstile.session import checkpoint_root, prepare, work_dir
 from turnstile.sources import requests as rq
 from turnstile.sources.bucket_store import BucketStore
@@ -592,6 +592,12 @@ def client_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trails.client_usage(trail["prediction_traces"], trail["model_inputs"], trail["model_outputs"])
 
 
+def employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that the data of employees sent for scoring have been in, and since when."""
+    log = _log(spark, data_dir)
+    return history.add_requests(spark, work_dir(spark, "employee_history", fresh=True), log)
+
+
 def _trail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs, outputs, traces = (read_table(prepare(spark), data_dir, n) for n in serving.AUDIT_TABLES)
     return traces, inputs, outputs
