@@ -204,3 +204,23 @@ def test_holdout_cells_cover_the_test_split(spark, employees, monkeypatch):
     for r in plans.holdout_evaluation(spark, "").collect():
         assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == 30
         assert r["flagged"] == r["fp"] + r["tp"]
+
+
+def test_the_manifest_of_a_run_names_its_data_parameters_and_model(spark, small_dir):
+    from turnstile.plans import training as plans
+    from turnstile.sources.models import load_model_table
+
+    row = plans.training_run_manifest(spark, small_dir, n_iter=2, folds=2).first()
+    out = row.model_artifact.removesuffix("/model")
+    train = spark.read.parquet(f"{out}/splits/split=train")
+    whole = plans.training(spark, small_dir).count()
+    assert row.row_count == train.count() == whole - -(-whole // 4)
+    assert row.feature_count == len(train.columns) - 2 and row.target == "a_quitte_l_entreprise"
+    search = spark.read.parquet(f"{out}/search").collect()
+    best = max(search, key=lambda r: r.mean_recall)
+    assert len(search) == 2 and [r.candidate for r in search if r.best and r.mean_recall == best.mean_recall]
+    winner = next(r for r in search if r.best)
+    assert row.best_params == {"C": repr(winner.C), "l1_ratio": repr(winner.l1_ratio), "class_weight": winner.class_weight, "k_neighbors": str(winner.k)}
+    model = load_model_table(spark, row.model_artifact).collect()
+    assert row.model_rows == len(model) and sum(r.feature == "intercept" for r in model) == 1
+    assert sum(r.category is None for r in model) == 28

@@ -25,7 +25,7 @@ from turnstile.operators.training import (
 )
 from turnstile.plans.jobs import training
 from turnstile.session import checkpoint_root, work_dir
-from turnstile.sources.models import COEFFICIENT_SCHEMA, save_model_table
+from turnstile.sources.models import COEFFICIENT_SCHEMA, load_model_table, save_model_table
 
 # Hyper-parameters of the best recorded run (best mean recall).
 BEST_C = 0.03334792728637585
@@ -120,6 +120,19 @@ def fit_logistic(spark: SparkSession, data_dir: str, C: float = BEST_C, l1_ratio
     return spark.createDataFrame(out, "feature string, weight double")
 
 
+def _search_table(spark: SparkSession, cands: list[Candidate], best: Candidate, model_path: str) -> DataFrame:
+    scores = [f"{part}_{key}" for part in ("mean", "mean_train") for key in ("recall", "precision", "average_precision")]
+    rows = [
+        (i, c.C, c.l1_ratio, c.class_weight or "none", c.k, *(c.scores[s] for s in scores), c is best, model_path if c is best else None)
+        for i, c in enumerate(cands)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "candidate int, C double, l1_ratio double, class_weight string, k int, "
+        + "".join(f"{s} double, " for s in scores) + "best boolean, model_path string",
+    )
+
+
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 5, seed: int = 42) -> DataFrame:
     """One row per candidate with its mean validation and training scores; ``best`` marks the winner.
 
@@ -131,16 +144,7 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: i
     cands, best = _search(train, n_iter=n_iter, folds=folds, seed=seed)
     model_path = work_dir(spark, "searched-models", fresh=True)
     save_model_table(_coefficients(spark, *refit(train, best, seed=seed), "searched"), model_path)
-    scores = [f"{part}_{key}" for part in ("mean", "mean_train") for key in ("recall", "precision", "average_precision")]
-    rows = [
-        (i, c.C, c.l1_ratio, c.class_weight or "none", c.k, *(c.scores[s] for s in scores), c is best, model_path if c is best else None)
-        for i, c in enumerate(cands)
-    ]
-    return spark.createDataFrame(
-        rows,
-        "candidate int, C double, l1_ratio double, class_weight string, k int, "
-        + "".join(f"{s} double, " for s in scores) + "best boolean, model_path string",
-    )
+    return _search_table(spark, cands, best, model_path)
 
 
 def snapshot(spark: SparkSession, table: DataFrame, name: str, out_dir: str, best: dict | None = None,
@@ -208,29 +212,44 @@ def _coefficients(spark: SparkSession, pre, lf, version: str) -> DataFrame:
     return spark.createDataFrame(pre.coefficient_rows(version, lf.weights, lf.intercept), COEFFICIENT_SCHEMA)
 
 
-def train_attrition_model(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 5,
-                          seed: int = 42) -> DataFrame:
-    """Whole training run; returns the coefficient table of the new model version.
-
-    Writes the train/test splits, a snapshot with manifest, the search results
-    and the model table (stored-model layout) under the working folder.
-    """
+def _train(spark: SparkSession, data_dir: str, n_iter: int, folds: int, seed: int) -> tuple[str, DataFrame, Candidate]:
+    """Split, search, refit and write everything; returns the run's folder, the manifest and the winner."""
     out = work_dir(spark, "training", fresh=True)
     table = training(spark, data_dir).persist()
     split_df = _split(table, seed=seed)
     write_splits(split_df, f"{out}/splits")
     train = spark.read.parquet(f"{out}/splits/split=train")
     cands, best = _search(train, n_iter=n_iter, folds=folds, seed=seed)
+    _search_table(spark, cands, best, f"{out}/model").write.parquet(f"{out}/search")
     pre, lf = refit(train, best, seed=seed)
     version = "trained-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    coef = _coefficients(spark, pre, lf, version)
-    save_model_table(coef, f"{out}/model")
-    snapshot(spark, train, "attrition_train", f"{out}/snapshots",
-             {"C": best.C, "l1_ratio": best.l1_ratio, "class_weight": best.class_weight, "k": best.k}, f"{out}/model")
+    save_model_table(_coefficients(spark, pre, lf, version), f"{out}/model")
+    manifest = snapshot(spark, train, "attrition_train", f"{out}/snapshots",
+                        {"C": best.C, "l1_ratio": best.l1_ratio, "class_weight": best.class_weight, "k": best.k}, f"{out}/model")
     table.unpersist()
+    return out, manifest, best
+
+
+def train_attrition_model(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 5,
+                          seed: int = 42) -> DataFrame:
+    """Whole training run; returns the coefficient table of the new model version.
+
+    Writes the train/test splits, a snapshot with manifest, the search results
+    and the model table (stored-model layout) under the working folder.
+    """
+    out, _, _ = _train(spark, data_dir, n_iter, folds, seed)
     return spark.read.parquet(f"{out}/model").select([f.name for f in COEFFICIENT_SCHEMA.fields])
 
 
+def training_run_manifest(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Whole training run; returns one row on its data, the best parameters and the saved model."""
+    out, manifest, best = _train(spark, data_dir, n_iter, folds, seed)
+    params = {"C": repr(best.C), "l1_ratio": repr(best.l1_ratio), "class_weight": best.class_weight or "none", "k_neighbors": str(best.k)}
+    return manifest.select(
+        "*", F.create_map(*(F.lit(x) for pair in params.items() for x in pair)).alias("best_params"),
+        F.lit(f"{out}/model").alias("model_artifact"), F.lit(load_model_table(spark, f"{out}/model").count()).cast("int").alias("model_rows"))
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = 42,
                        cand: Candidate | None = None) -> DataFrame:
     """Fit on the train split (best recorded parameters by default), score the test split,
