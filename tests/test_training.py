@@ -72,6 +72,15 @@ def test_vocabulary_order_and_unknown(spark):
     assert all(sum(r["v"][1:]) == 1.0 for r in vec)
 
 
+def test_categories_are_placed_without_a_function_per_position(spark):
+    seen = spark.createDataFrame([("a",), ("b",), (None,)], "c string").withColumn("n", F.lit(1.0))
+    vector = fit_preprocessor(seen, ["n"], ["c"]).vector()
+    asked = spark.createDataFrame([("a",), ("b",), (None,), ("new",)], "c string").withColumn("n", F.lit(1.0))
+    out = asked.select(vector.alias("v"))
+    assert [r["v"][1:] for r in out.collect()] == [[0, 1, 0], [0, 0, 1], [1, 0, 0], [0, 0, 0]]
+    assert "lambda" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def numpy_elastic_net(X, y, C, r, iters=200000, tol=1e-13):
     """Reference solver: proximal gradient on the stated objective."""
     n, d = X.shape
