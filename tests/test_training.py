@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnstile.operators.logistic import LinearFit, fit_logistic, probabilities
+from turnstile.operators.newton import Problem, fit_all, in_blocks
 from turnstile.operators.smote import smote
 from turnstile.operators.training import (
     assemble,
@@ -115,6 +116,23 @@ def test_fit_matches_numpy_solver(spark):
         assert abs(got - exp) <= max(1e-4, 1e-3 * abs(exp))
 
 
+def test_many_models_are_fitted_in_the_same_passes(spark):
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(200, 4))
+    y = (X @ np.array([1.0, -1.0, 0.0, 0.3]) + rng.normal(size=200) > 0.5).astype(int)
+    rows = [(int(label), [float(v) for v in x], 1.0) for label, x in zip(y, X)]
+    blocks = in_blocks(spark.createDataFrame(rows, "label int, features array<double>, w double").repartition(3)).persist()
+    problems = [Problem(C, r) for C in (0.01, 0.5, 20.0) for r in (0.0, 0.4, 0.9)]
+    spark.sparkContext.setJobGroup("many-models", "")
+    found = fit_all(blocks, problems, max_iter=200, tol=1e-10)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-models"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 30
+    for problem, theta in zip(problems, found):
+        w, b = numpy_elastic_net(X, y, problem.C, problem.l1_ratio)
+        assert theta == pytest.approx(np.append(w, b), rel=1e-3, abs=1e-4)
+
+
 def test_probabilities_expression(spark):
     df = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
     p = probabilities(df, LinearFit([0.5, -0.25], 0.1)).first()["p"]
