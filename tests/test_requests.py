@@ -3,8 +3,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from turnstile import schemas
 from turnstile.operators.serving import clean_raw_input
 from turnstile.operators.validation import enforce_schema, validate_records
+from turnstile.plans import serving
 from turnstile.sources import requests as rq
 
 # A complete, valid request record (made-up values for the test).
@@ -68,6 +70,11 @@ def test_harmonize_renamed_flag(spark):
     assert out[1]["augementation_salaire_precedente"] == "9.5"
 
 
+def test_numbers_are_read_once_for_all_rules(spark):
+    plan = serving.parse_and_validate(log(spark, [variant()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") <= len([f for f in schemas.REQUEST_FIELDS if f not in schemas.TEXT_FIELDS])
+
+
 def errors_of(spark, records):
     parsed = validate_records(rq.parse_records(rq.dedupe_deliveries(log(spark, records))))
     return {r["position"]: (r["valid"], r["errors"]) for r in parsed.select("position", "valid", "errors").collect()}
