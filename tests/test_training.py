@@ -251,3 +251,12 @@ def test_the_manifest_of_a_run_names_its_data_parameters_and_model(spark, small_
     model = load_model_table(spark, row.model_artifact).collect()
     assert row.model_rows == len(model) and sum(r.feature == "intercept" for r in model) == 1
     assert sum(r.category is None for r in model) == 28
+
+
+def test_blocks_hold_only_the_categories_in_them(spark):
+    rows = [(i % 2, [float(i)] + [float(j == i // 4) for j in range(100)], 1.0) for i in range(400)]
+    frame = spark.createDataFrame(rows, "label int, features array<double>, w double").coalesce(1)
+    whole, parts = in_blocks(frame), in_blocks(frame.repartitionByRange(10, F.element_at("features", 1)))
+    assert parts.selectExpr("sum(length(x))").first()[0] < whole.selectExpr("sum(length(x))").first()[0] / 5
+    (a,), (b,) = (fit_all(blocks.persist(), [Problem(1.0, 0.2)], max_iter=200, tol=1e-12) for blocks in (whole, parts))
+    assert len(a) == 102 and np.allclose(a, b, atol=1e-6)
