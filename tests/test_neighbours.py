@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from turnstile.operators.neighbours import _in_blocks, block_pairs, exact_neighbours, near_neighbours
+from turnstile.operators.neighbours import _in_blocks, _packed, block_pairs, exact_neighbours, near_neighbours
 from turnstile.plans.training import assemble_features, minority_neighbours
 
 
@@ -47,6 +48,13 @@ def test_few_blocks_of_clustered_rows_are_compared(spark):
     assert blocks > 50 and block_pairs(placed, 4).count() < blocks ** 2 / 5
 
 
+def test_a_block_is_sent_without_the_columns_it_lacks():
+    features = np.eye(500)[[7, 3, 7]]
+    block = _packed(pd.DataFrame({"blk": 1, "uid": [5, 2, 9], "features": list(features)})).iloc[0]
+    assert np.frombuffer(block["used"], np.int64).tolist() == [3, 7] and np.frombuffer(block["ids"], np.int64).tolist() == [2, 5, 9]
+    assert np.frombuffer(block["x"]).reshape(3, 2).tolist() == [[1, 0], [0, 1], [0, 1]]
+
+
 def test_rounds_find_most_true_neighbours(spark):
     points, k = np.random.default_rng(4).normal(size=(900, 12)), 5
     d = all_distances(points)
