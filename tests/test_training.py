@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.operators.logistic import LinearFit, fit_logistic, probabilities
+from turnstile.operators.logistic import LinearFit, _cached_blocks, fit_logistic, probabilities
 from turnstile.operators.newton import Problem, fit_all, in_blocks
+from turnstile.operators.ranking import with_row_index, with_running_sums
 from turnstile.operators.smote import smote
 from turnstile.operators.training import (
     assemble,
@@ -260,3 +261,31 @@ def test_blocks_hold_only_the_categories_in_them(spark):
     assert parts.selectExpr("sum(length(x))").first()[0] < whole.selectExpr("sum(length(x))").first()[0] / 5
     (a,), (b,) = (fit_all(blocks.persist(), [Problem(1.0, 0.2)], max_iter=200, tol=1e-12) for blocks in (whole, parts))
     assert len(a) == 102 and np.allclose(a, b, atol=1e-6)
+
+
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        numbered = with_row_index(spark.range(1000).selectExpr("id * 7 % 1000 as v"), ["v"])
+        assert numbered.rdd.getNumPartitions() < 50
+        assert numbered.where("v = row_index").count() == 1000
+        summed = with_running_sums(spark.range(1000).selectExpr("id * 7 % 1000 as v"), ["v"], ["v"])
+        assert summed.rdd.getNumPartitions() < 50
+        assert summed.where("v_cum = v * (v + 1) / 2").count() == 1000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_few_joined_rows_are_cached_in_few_blocks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        rows = spark.range(300).selectExpr("id", "cast(id % 2 as int) as label").join(
+            spark.range(300).selectExpr("id", "array(double(id), 1D) as features").hint("merge"), "id")
+        blocks = _cached_blocks(rows)
+        assert blocks.count() < 10
+        assert blocks.selectExpr("sum(n)").first()[0] == 300
+        blocks.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
