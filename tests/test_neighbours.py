@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from turnstile.operators.neighbours import _in_blocks, _packed, block_pairs, exact_neighbours, near_neighbours
+from turnstile.operators.neighbours import ENTRY, _in_blocks, _packed, block_pairs, exact_neighbours, near_neighbours
 from turnstile.plans.training import assemble_features, minority_neighbours
 
 
@@ -33,7 +33,8 @@ def lists(found):
 
 
 @pytest.mark.parametrize("points", [
-    clustered(1), np.random.default_rng(2).normal(size=(300, 4)), np.repeat(np.eye(3), 40, axis=0), np.ones((1, 2)), np.arange(3.0)[:, None]])
+    clustered(1), np.random.default_rng(2).normal(size=(300, 4)), np.repeat(np.eye(3), 40, axis=0), np.ones((1, 2)), np.arange(3.0)[:, None],
+    np.random.default_rng(5).normal(size=(300, 4)) + 1e4])
 def test_exact_search_equals_comparing_all(spark, points):
     k, d = 4, all_distances(points)
     found = lists(exact_neighbours(frame(spark, points), k, block_size=20))
@@ -48,6 +49,11 @@ def test_few_blocks_of_clustered_rows_are_compared(spark):
     assert blocks > 50 and block_pairs(placed, 4).count() < blocks ** 2 / 5
 
 
+def test_wide_rows_are_kept_by_their_entries(spark):
+    placed = _in_blocks(frame(spark, np.eye(300)), block_size=50).collect()
+    assert len(placed) == 300 and {len(r["features"]) for r in placed} == {ENTRY.itemsize}
+
+
 def test_a_block_is_sent_without_the_columns_it_lacks():
     features = np.eye(500)[[7, 3, 7]]
     block = _packed(pd.DataFrame({"blk": 1, "uid": [5, 2, 9], "features": list(features)})).iloc[0]
