@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from turnstile.operators.neighbours import ENTRY, _in_blocks, _packed, block_pairs, exact_neighbours, near_neighbours
+from turnstile.operators.neighbours import ENTRY, _along, _compact, _in_blocks, _packed, block_pairs, exact_neighbours, near_neighbours
 from turnstile.plans.training import assemble_features, minority_neighbours
 
 
@@ -61,6 +61,13 @@ def test_a_block_is_sent_without_the_columns_it_lacks():
     assert np.frombuffer(block["x"]).reshape(3, 2).tolist() == [[1, 0], [0, 1], [0, 1]]
 
 
+def test_compact_rows_lie_as_far_along_a_direction(spark):
+    points = np.random.default_rng(6).normal(size=(40, 8)) * (np.arange(8) % 3 == np.arange(40)[:, None] % 4)
+    rows, width = _compact(frame(spark, points))
+    found = {r["uid"]: r["along"] for r in rows.select("uid", _along(np.arange(8.0)).alias("along")).collect()}
+    assert width == 8 and np.allclose([found[i] for i in range(40)], points @ np.arange(8.0))
+
+
 def test_rounds_find_most_true_neighbours(spark):
     points, k = np.random.default_rng(4).normal(size=(900, 12)), 5
     d = all_distances(points)
