@@ -75,6 +75,11 @@ def test_numbers_are_read_once_for_all_rules(spark):
     assert plan.count("try_cast(") <= len([f for f in schemas.REQUEST_FIELDS if f not in schemas.TEXT_FIELDS])
 
 
+def test_cleaning_takes_the_numbers_read_for_validation(spark):
+    staged = serving.parse_and_validate(log(spark, [variant(age="35")])).withColumn("age__n", F.col("age__n") + 6)
+    assert clean_raw_input(staged).first()["age"] == 41
+
+
 def errors_of(spark, records):
     parsed = validate_records(rq.parse_records(rq.dedupe_deliveries(log(spark, records))))
     return {r["position"]: (r["valid"], r["errors"]) for r in parsed.select("position", "valid", "errors").collect()}
